@@ -1,0 +1,16 @@
+"""Small fixed dimension tables (industry norms, phrases) and their size-checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast hint for a dimension table only after checking it really is small.
+
+    The check reads at most ``max_rows + 1`` rows; a larger table is returned
+    without a hint so the planner keeps a shuffle join for it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
