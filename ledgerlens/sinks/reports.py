@@ -92,7 +92,7 @@ def pdf_documents(pages: DataFrame, key: str = "request_id") -> DataFrame:
                 ordered = [by_page[p] for p in sorted(by_page)]
                 docs.append(render_pdf(ordered))
                 counts.append(len(ordered))
-            yield pd.DataFrame({"key": pdf["key"], "n_pages": pd.array(counts, dtype="Int32"), "pdf": docs})
+            yield pd.DataFrame({"key": pdf["key"], "n_pages": pd.Series(counts, dtype=object), "pdf": docs})
 
     return per_doc.mapInPandas(render, PDF_SCHEMA).withColumnRenamed("key", key)
 
@@ -111,7 +111,7 @@ def write_text_reports(reports: DataFrame, out_dir: str, key: str = "request_id"
 
 
 def spark_read_text(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.option("wholetext", True).text(path)
+    return df.sparkSession.read.text(path, wholetext=True)
 
 
 def write_pdf_reports(reports: DataFrame, pages: DataFrame, out_dir: str, key: str = "request_id") -> DataFrame:

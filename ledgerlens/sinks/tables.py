@@ -72,7 +72,7 @@ class TableStore:
         files are evenly sized even when one key holds a large share.
         """
         version = new_version()
-        target = f"{self.root}/{name}/version={version}"
+        target = f"{self.root}/{name}/version-{version}"
         out = df
         if rebalance_by:
             out = out.hint("rebalance", *rebalance_by)
@@ -129,11 +129,16 @@ class TableStore:
         return sorted((r.asDict() for r in recs), key=lambda r: r["version"])
 
     def read_segments(self, name: str, schema: str) -> DataFrame:
-        """Union of all committed segments (empty with ``schema`` when there are none)."""
+        """Union of all committed segments (empty with ``schema`` when there are none).
+
+        Segments are partition folders ``segment=<version>`` of the table
+        folder, so one read covers them all; uncommitted ones are not listed.
+        """
         paths = [s["path"] for s in self.segments(name)]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return (self.spark.read.option("basePath", f"{self.root}/{name}")
+                .parquet(*paths).drop("segment"))
 
 
 def business_part(num_parts: int = 64) -> F.Column:

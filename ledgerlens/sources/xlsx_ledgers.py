@@ -137,10 +137,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.extend(_ledger_lines(upload_id, content))
             except Exception as exc:  # a broken workbook is reported, not raised
                 out.append({"upload_id": upload_id, "line_no": None, "error": f"{type(exc).__name__}: {exc}"})
-        frame = pd.DataFrame(out, columns=cols)
-        frame["upload_id"] = frame["upload_id"].astype("Int64")
-        frame["line_no"] = frame["line_no"].astype("Int32")
-        yield frame
+        yield pd.DataFrame({c: pd.Series([r.get(c) for r in out], dtype=object) for c in cols})
 
 
 def decode_workbooks(spark: SparkSession, path: str, key_pattern: str = KEY_FROM_NAME) -> DataFrame:

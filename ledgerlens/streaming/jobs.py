@@ -33,8 +33,8 @@ from ledgerlens.config import EXPENSE, MONEY_SUM, REVENUE
 from ledgerlens.functions import month_label, month_start
 from ledgerlens.operators.cleaning import CLEAN_COLUMNS, clean_lines
 from ledgerlens.operators.scoring import SCORECARD_COLUMNS, scorecard_from_totals
-from ledgerlens.plans.ingest import BUSINESS_PARTS, run_scope
-from ledgerlens.sinks.tables import business_part, workspace_dir
+from ledgerlens.plans.ingest import run_scope
+from ledgerlens.sinks.tables import workspace_dir
 from ledgerlens.sources.uploads import accepted_uploads
 
 # Bump when the layout of a stream's state or sink changes, so a new layout
@@ -90,14 +90,10 @@ def _upsert_log(path: str):
     return write
 
 
-def ledger_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleans ledger lines as they arrive into the streaming clean ledger table."""
-    root = stream_root(spark, base_dir, "clean_ledger")
-    uploads = spark.read.parquet(f"{base_dir}/uploads.parquet")
-    lines = clean_line_stream(spark, f"{base_dir}/ledger_entries.parquet", uploads)
-    out = lines.withColumn("business_part", business_part(BUSINESS_PARTS))
-    _run(out.writeStream.format("parquet").partitionBy("business_part")
-         .option("path", f"{root}/data").outputMode("append"), root)
+def clean_ledger_stream(spark: SparkSession, entries_path: str, uploads: DataFrame, root: str) -> DataFrame:
+    """Runs the clean-ledger stream over what has arrived and returns the table so far."""
+    lines = clean_line_stream(spark, entries_path, uploads)
+    _run(lines.writeStream.format("parquet").option("path", f"{root}/data").outputMode("append"), root)
     return spark.read.parquet(f"{root}/data").select(*CLEAN_COLUMNS)
 
 
@@ -105,11 +101,9 @@ def _side(category: str):
     return F.coalesce(F.sum(F.when(F.col("category") == category, F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
 
 
-def streaming_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly revenue, expense and net per business, updated as lines (even very late ones) arrive."""
-    root = stream_root(spark, base_dir, "monthly_summary")
-    uploads = spark.read.parquet(f"{base_dir}/uploads.parquet")
-    lines = clean_line_stream(spark, f"{base_dir}/ledger_entries.parquet", uploads)
+def monthly_summary_stream(spark: SparkSession, entries_path: str, uploads: DataFrame, root: str) -> DataFrame:
+    """Runs the monthly-summary stream over what has arrived and returns the current months."""
+    lines = clean_line_stream(spark, entries_path, uploads)
     monthly = (lines.filter(F.col("txn_date").isNotNull())
                .groupBy("business_id", month_start(F.col("txn_date")).alias("month"))
                .agg(_side(REVENUE).alias("revenue"), _side(EXPENSE).alias("expense")))
@@ -120,14 +114,34 @@ def streaming_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                           (F.col("revenue") - F.col("expense")).cast(MONEY_SUM).alias("net"))
 
 
-def streaming_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every business's scorecard, updated as lines arrive."""
-    root = stream_root(spark, base_dir, "scorecard")
-    uploads = spark.read.parquet(f"{base_dir}/uploads.parquet")
-    lines = clean_line_stream(spark, f"{base_dir}/ledger_entries.parquet", uploads)
+def scorecard_stream(spark: SparkSession, entries_path: str, uploads: DataFrame, root: str) -> DataFrame:
+    """Runs the scorecard stream over what has arrived and returns the current scorecards."""
+    lines = clean_line_stream(spark, entries_path, uploads)
     totals = (lines.groupBy("business_id")
               .agg(_side(REVENUE).alias("revenue"), _side(EXPENSE).alias("expense")))
     _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_log(f"{root}/changes")), root)
     current = latest_per_key(spark.read.parquet(f"{root}/changes"), ["business_id"])
     current = current.withColumn("net", (F.col("revenue") - F.col("expense")).cast(MONEY_SUM))
     return scorecard_from_totals(current).select(*SCORECARD_COLUMNS)
+
+
+def _inputs(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
+    return f"{base_dir}/ledger_entries.parquet", spark.read.parquet(f"{base_dir}/uploads.parquet")
+
+
+def ledger_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleans ledger lines as they arrive into the streaming clean ledger table."""
+    entries, uploads = _inputs(spark, base_dir)
+    return clean_ledger_stream(spark, entries, uploads, stream_root(spark, base_dir, "clean_ledger"))
+
+
+def streaming_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue, expense and net per business, updated as lines (even very late ones) arrive."""
+    entries, uploads = _inputs(spark, base_dir)
+    return monthly_summary_stream(spark, entries, uploads, stream_root(spark, base_dir, "monthly_summary"))
+
+
+def streaming_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every business's scorecard, updated as lines arrive."""
+    entries, uploads = _inputs(spark, base_dir)
+    return scorecard_stream(spark, entries, uploads, stream_root(spark, base_dir, "scorecard"))
