@@ -1,16 +1,29 @@
-"""Small fixed dimension tables (industry norms, phrases) and their size-checked broadcast."""
+"""Size-checked broadcast of small dimension tables (industry norms, phrases).
+
+A broadcast hint is only given after proving the table is small: at most
+``max_rows + 1`` rows are counted.  The verdict is remembered per session
+and analysed plan, so a job that attaches the same norms or phrases several
+times checks them once.  A larger table gets no hint and the planner keeps
+a shuffle join for it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_CHECKED: dict[tuple[int, int, int], bool] = {}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a dimension table only after checking it really is small.
 
-    The check reads at most ``max_rows + 1`` rows; a larger table is returned
-    without a hint so the planner keeps a shuffle join for it.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def proven_small(df: DataFrame, max_rows: int = 100_000) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counted once per session and plan)."""
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return small
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    return F.broadcast(df) if proven_small(df, max_rows) else df

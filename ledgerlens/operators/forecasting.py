@@ -44,6 +44,16 @@ def forecast_history(ledger: DataFrame) -> DataFrame:
     return monthly.withColumn("_n", n).filter(F.col("_n") >= 2).drop("_n")
 
 
+def history_from_cube(cube: DataFrame) -> DataFrame:
+    """The same rows as ``forecast_history`` of the ledger a ``ledger_cube`` was built from."""
+    sides = cube.filter(F.col("month").isNotNull() & F.col("category").isin(REVENUE, EXPENSE))
+    monthly = (sides.groupBy("business_id", "month")
+               .agg(*[F.coalesce(F.sum(F.when(F.col("category") == c, F.col("total"))), F.lit(0))
+                      .cast(MONEY_SUM).alias(c) for c in _SIDES]))
+    n = F.count(F.lit(1)).over(Window.partitionBy("business_id"))
+    return monthly.withColumn("_n", n).filter(F.col("_n") >= 2).drop("_n")
+
+
 def month_index(history: DataFrame) -> DataFrame:
     """Adds t: the number of the business's history months before this one."""
     w = Window.partitionBy("business_id").orderBy("month")

@@ -43,6 +43,41 @@ def monthly_summary(ledger: DataFrame) -> DataFrame:
                     (F.col("revenue") - F.col("expense")).cast(MONEY_SUM).alias("net")))
 
 
+def ledger_cube(ledger: DataFrame) -> DataFrame:
+    """business_id, month (null for undated lines), category, total, lines.
+
+    One pass over the clean ledger that every business- and month-level
+    figure can be derived from exactly (decimal sums of sums): totals,
+    monthly summary, forecast history and category trend.  It has one row
+    per business, month and category that occur, so it is small next to the
+    ledger and worth writing once when a job needs several of those views.
+    """
+    return (ledger.groupBy("business_id", month_start(F.col("txn_date")).alias("month"), "category")
+            .agg(F.sum("amount").cast(MONEY_SUM).alias("total"), F.count(F.lit(1)).alias("lines")))
+
+
+def _cube_side(category: str) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("category") == category, F.col("total"))),
+                      F.lit(0)).cast(MONEY_SUM)
+
+
+def totals_from_cube(cube: DataFrame) -> DataFrame:
+    """The same rows as ``ledger_totals`` of the ledger the cube was built from."""
+    return (cube.groupBy("business_id")
+            .agg(_cube_side(REVENUE).alias("revenue"), _cube_side(EXPENSE).alias("expense"))
+            .withColumn("net", (F.col("revenue") - F.col("expense")).cast(MONEY_SUM)))
+
+
+def monthly_from_cube(cube: DataFrame) -> DataFrame:
+    """The same rows as ``monthly_summary`` of the ledger the cube was built from."""
+    return (cube.filter(F.col("month").isNotNull())
+            .groupBy("business_id", "month")
+            .agg(_cube_side(REVENUE).alias("revenue"), _cube_side(EXPENSE).alias("expense"))
+            .select("business_id", "month", month_label(F.col("month")).alias("month_label"),
+                    "revenue", "expense",
+                    (F.col("revenue") - F.col("expense")).cast(MONEY_SUM).alias("net")))
+
+
 def category_trend(ledger: DataFrame) -> DataFrame:
     """Long form: total per business, 'yyyy-MM' month and clean category that occur together."""
     return (ledger.filter(F.col("txn_date").isNotNull())

@@ -41,7 +41,7 @@ def health_summary(scorecard: DataFrame, businesses: DataFrame, comparison: Data
 
 @dataclass
 class ReportParts:
-    """Every intermediate table of the report job, built over one clean ledger."""
+    """Every intermediate table of the report job."""
 
     resolution: DataFrame
     scorecard: DataFrame
@@ -52,12 +52,18 @@ class ReportParts:
     reports: DataFrame
 
 
-def report_parts(i: LedgerInputs, ledger: DataFrame) -> ReportParts:
-    """Builds every report input from a clean ledger (raw plan or written table)."""
+def report_parts(i: LedgerInputs, ledger: DataFrame, store: TableStore) -> ReportParts:
+    """Builds every report input from a clean ledger (raw plan or written table).
+
+    The ledger is read once, into the (business, month, category) cube, and
+    the cube and the scorecard are written: every later step starts from
+    those small tables instead of re-reading the ledger in each branch.
+    """
+    cube = store.write("ledger_cube", sm.ledger_cube(ledger))
+    scorecard = store.write("scorecard", sc.scorecard_from_totals(sm.totals_from_cube(cube)))
     resolution = req.report_request_resolution(i.report_requests, i.norms)
-    scorecard = sc.business_scorecard(ledger)
-    latest = sm.latest_months(sm.monthly_summary(ledger))
-    sums = fc.trend_sums(fc.month_index(fc.forecast_history(ledger)))
+    latest = sm.latest_months(sm.monthly_from_cube(cube))
+    sums = fc.trend_sums(fc.month_index(fc.history_from_cube(cube)))
     forecast = req.requested_forecasts(resolution, sums)
     benchmarks = req.requested_benchmarks(resolution, scorecard, i.norms)
     insights = request_insights(resolution, scorecard, i.model_replies, i.phrases)
@@ -82,10 +88,12 @@ def request_insights(resolution: DataFrame, scorecard: DataFrame, replies: DataF
 
 def business_health_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     i = LedgerInputs(spark, base_dir)
+    store = ingest.store_for(spark, base_dir)
     ledger = i.ledger
-    scorecard = sc.business_scorecard(ledger)
+    cube = store.write("ledger_cube", sm.ledger_cube(ledger))
+    scorecard = store.write("scorecard", sc.scorecard_from_totals(sm.totals_from_cube(cube)))
     comparison = cmp.industry_comparison(scorecard, i.businesses, i.norms)
-    summary = fc.forecast_summary(fc.forecast_next_months(fc.forecast_history(ledger), DEFAULT_HORIZON))
+    summary = fc.forecast_summary(fc.forecast_next_months(fc.history_from_cube(cube), DEFAULT_HORIZON))
     outlook = fc.forecast_outlook(summary)
     biggest = sm.biggest_expense_head(ledger, i.uploads)
     products = ins.product_recommendations(scorecard)
@@ -94,7 +102,7 @@ def business_health_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_text(spark: SparkSession, base_dir: str) -> DataFrame:
     i = LedgerInputs(spark, base_dir)
-    return report_parts(i, i.ledger).reports
+    return report_parts(i, i.ledger, ingest.store_for(spark, base_dir)).reports
 
 
 def report_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,8 +134,7 @@ def business_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     i = LedgerInputs(spark, base_dir)
     store: TableStore = ingest.store_for(spark, base_dir)
     ledger = ingest.run_ingest(spark, base_dir, store)
-    parts = report_parts(i, ledger)
-    store.write("scorecard", parts.scorecard)
+    parts = report_parts(i, ledger, store)
     store.write("monthly_summary", sm.monthly_summary(ledger))
     store.write("request_resolution", parts.resolution)
     store.write("requested_forecasts", parts.forecast)

@@ -19,11 +19,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _main_plan(df) -> str:
+    """The formatted plan without its scalar subqueries (small lookups such as the phrasebook)."""
+    text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return text.split("===== Subqueries =====")[0]
+
+
 @pytest.mark.parametrize("name", ANALYTIC)
 def test_analytic_jobs_stay_in_the_jvm(spark, small_dir, name):
-    plan = _plan(getattr(q, name)(spark, small_dir))
-    assert not any(node in plan for node in PYTHON_NODES), name
-    assert "SinglePartition" not in plan, name
+    df = getattr(q, name)(spark, small_dir)
+    assert not any(node in _plan(df) for node in PYTHON_NODES), name
+    assert "SinglePartition" not in _main_plan(df), name
 
 
 def test_report_text_stays_in_the_jvm(spark, small_dir):
