@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import MISSING_TOKENS
 
-# Unicode white space (tabs, no-break spaces, ...) plus the four ASCII
-# separator controls that Python's str.strip also removes.
-_EDGE_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The Unicode white-space characters: tab to carriage return, the four ASCII
+# separator controls, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                       + "".join(chr(c) for c in range(0x2000, 0x200B))
+                       + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; ``F.trim`` only drops spaces."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space; ``F.trim`` only drops spaces.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    every cell of every line.
+    """
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def missing_token(c: Column) -> Column:

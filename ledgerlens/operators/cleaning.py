@@ -38,9 +38,15 @@ def clean_category(raw: Column) -> Column:
 
 
 def accepted_entries(uploads: DataFrame, entries: DataFrame) -> DataFrame:
-    """Raw lines of accepted uploads, one per entry_id."""
+    """Raw lines of accepted uploads, one per entry_id.
+
+    Lines are hash-partitioned on entry_id first, so the duplicate removal
+    runs once after the shuffle: with nearly unique ids a map-side pre-pass
+    would sort every line only to remove almost nothing.
+    """
     accepted = accepted_uploads(uploads).select("upload_id")
-    return entries.join(accepted, "upload_id", "left_semi").dropDuplicates(["entry_id"])
+    return (entries.join(accepted, "upload_id", "left_semi")
+            .repartition("entry_id").dropDuplicates(["entry_id"]))
 
 
 def clean_lines(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +118,7 @@ def ledger_quality_profile(uploads: DataFrame, entries: DataFrame) -> DataFrame:
     on upload_id over already-reduced per-line flags with partial aggregation.
     """
     accepted = accepted_uploads(uploads).select("upload_id")
-    raw = entries.join(accepted, "upload_id", "left_semi")
+    raw = entries.join(accepted, "upload_id", "left_semi").repartition("entry_id")
     per_line = (raw.groupBy("entry_id")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.first("upload_id").alias("upload_id"),

@@ -98,20 +98,22 @@ def pdf_documents(pages: DataFrame, key: str = "request_id") -> DataFrame:
 
 
 def write_text_reports(reports: DataFrame, out_dir: str, key: str = "request_id") -> DataFrame:
-    """Writes one UTF-8 file per report under ``out_dir/<key>=<id>/`` and reads them back.
+    """Writes one UTF-8 file per report under ``out_dir/<key>=<id>/``.
 
-    Returns key, file_name (a safe name from the company), path and text.
+    Returns the written files: key, file_name (a safe name from the
+    company), path and bytes.  The listing reads no file contents.
     """
-    (reports.select(key, "text").write.mode("errorifexists").partitionBy(key).text(out_dir))
-    back = (F.col("_metadata.file_path"))
-    written = spark_read_text(reports, out_dir).select(key, back.alias("path"), F.col("value").alias("text"))
+    reports.select(key, "text").write.mode("errorifexists").partitionBy(key).text(out_dir)
+    listed = (reports.sparkSession.read.format("binaryFile").load(out_dir)
+              .select(key, "path", F.col("length").alias("bytes")))
     names = reports.select(key, F.concat(safe_file_stem(F.col("company_name")), F.lit("_report.txt"))
                            .alias("file_name"))
-    return written.join(names, key).select(key, "file_name", "path", "text")
+    return listed.join(names, key).select(key, "file_name", "path", "bytes")
 
 
-def spark_read_text(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.text(path, wholetext=True)
+def read_text_reports(spark, out_dir: str) -> DataFrame:
+    """Reads written text reports back: key column and the whole text of each file."""
+    return spark.read.text(out_dir, wholetext=True).withColumnRenamed("value", "text")
 
 
 def write_pdf_reports(reports: DataFrame, pages: DataFrame, out_dir: str, key: str = "request_id") -> DataFrame:

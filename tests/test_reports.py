@@ -86,7 +86,9 @@ def test_text_and_pdf_files(spark, tmp_path):
                                     "request_id bigint, company_name string, language string, text string")
     written = sink.write_text_reports(reports, str(tmp_path / "text")).first()
     assert written["file_name"] == "Shop_One_report.txt"
-    assert written["text"].rstrip("\n") == reports.first()["text"]
+    back = sink.read_text_reports(spark, str(tmp_path / "text")).first()
+    assert back["text"].rstrip("\n") == reports.first()["text"]
+    assert written["bytes"] == len(back["text"].encode("utf-8"))
     docs = sink.write_pdf_reports(reports, rpt.report_pages(reports), str(tmp_path / "pdf")).first()
     pdf = bytes(docs["pdf"])
     assert pdf.startswith(b"%PDF-1.4") and pdf.rstrip().endswith(b"%%EOF")
