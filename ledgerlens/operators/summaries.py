@@ -197,7 +197,8 @@ def cost_suggestions(ledger: DataFrame, totals: DataFrame, biggest: DataFrame,
     Positions are fixed (1 band, 2 biggest head, 3 budgeting tip); position 2
     is absent when the business has no named head.
     """
-    with_costs = ledger.filter(F.col("category") == EXPENSE).select("business_id")
+    # distinct first: partial aggregation collapses a large business's lines in every task
+    with_costs = ledger.filter(F.col("category") == EXPENSE).select("business_id").distinct()
     pct = expense_pct_col(F.col("revenue"), F.col("expense"))
     band = (F.when(pct >= th.high_cost_pct, "high")
              .when(pct >= th.moderate_cost_pct, "moderate")
