@@ -100,6 +100,10 @@ def late_restatement_impact(spark: SparkSession, base_dir: str, cutoff: str = DE
     return cl.late_restatement_impact(_in(spark, base_dir).ledger_with("loaded_at"), cutoff)
 
 
+def upload_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.upload_arrival_lag(_in(spark, base_dir).ledger_with("loaded_at"))
+
+
 def report_request_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return req.report_request_resolution(i.report_requests, i.norms)

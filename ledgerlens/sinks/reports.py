@@ -100,15 +100,16 @@ def pdf_documents(pages: DataFrame, key: str = "request_id") -> DataFrame:
 def write_text_reports(reports: DataFrame, out_dir: str, key: str = "request_id") -> DataFrame:
     """Writes one UTF-8 file per report under ``out_dir/<key>=<id>/``.
 
-    Returns the written files: key, file_name (a safe name from the
-    company), path and bytes.  The listing reads no file contents.
+    Returns what was written, one row per report: key, file_name (a safe
+    name from the company), the report's folder and its size in bytes (the
+    text and its final newline).  The manifest comes from the reports
+    themselves, so no folder listing is needed however many reports there are.
     """
     reports.select(key, "text").write.mode("errorifexists").partitionBy(key).text(out_dir)
-    listed = (reports.sparkSession.read.format("binaryFile").load(out_dir)
-              .select(key, "path", F.col("length").alias("bytes")))
-    names = reports.select(key, F.concat(safe_file_stem(F.col("company_name")), F.lit("_report.txt"))
-                           .alias("file_name"))
-    return listed.join(names, key).select(key, "file_name", "path", "bytes")
+    return reports.select(
+        key, F.concat(safe_file_stem(F.col("company_name")), F.lit("_report.txt")).alias("file_name"),
+        F.concat(F.lit(f"{out_dir.rstrip('/')}/{key}="), F.col(key).cast("string")).alias("folder"),
+        (F.octet_length("text") + 1).cast("bigint").alias("bytes"))
 
 
 def read_text_reports(spark, out_dir: str) -> DataFrame:

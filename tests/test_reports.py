@@ -89,6 +89,7 @@ def test_text_and_pdf_files(spark, tmp_path):
     back = sink.read_text_reports(spark, str(tmp_path / "text")).first()
     assert back["text"].rstrip("\n") == reports.first()["text"]
     assert written["bytes"] == len(back["text"].encode("utf-8"))
+    assert written["folder"].endswith("/request_id=1")
     docs = sink.write_pdf_reports(reports, rpt.report_pages(reports), str(tmp_path / "pdf")).first()
     pdf = bytes(docs["pdf"])
     assert pdf.startswith(b"%PDF-1.4") and pdf.rstrip().endswith(b"%%EOF")
