@@ -39,7 +39,7 @@ from ledgerlens.sources.uploads import accepted_uploads
 
 # Bump when the layout of a stream's state or sink changes, so a new layout
 # never resumes from an old checkpoint.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 DEFAULT_WATERMARK = "1 day"
 
 
