@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.reports import CHARS_PER_LINE, LINES_PER_PAGE, safe_file_stem
+from ledgerlens.operators.reports import CHARS_PER_LINE, safe_file_stem
 from ledgerlens.tasks import ship_with_tasks
 
 # A4 in points, and the text layout of a page: left margin, first baseline, leading.
