@@ -11,9 +11,11 @@ uploads only, counts a redelivered ``entry_id`` once, and types each cell:
 
 Plan shape: the accepted-upload filter is a semi join against a projection of
 ``uploads`` (broadcast by the planner only while its estimated size is under
-the broadcast threshold, a shuffle join beyond it), then one hash exchange on
-``entry_id`` removes redelivered copies.  ``entry_id`` is near-unique, so that
-exchange is evenly spread however skewed businesses are.
+the broadcast threshold, a shuffle join beyond it), then redelivered copies
+are removed by an aggregate on ``entry_id``: partially inside each task, then
+after one hash exchange on ``entry_id``.  Distinct ids spread evenly however
+skewed businesses are, and a hot group of copies is collapsed before the
+exchange.
 """
 
 from __future__ import annotations
@@ -40,13 +42,12 @@ def clean_category(raw: Column) -> Column:
 def accepted_entries(uploads: DataFrame, entries: DataFrame) -> DataFrame:
     """Raw lines of accepted uploads, one per entry_id.
 
-    Lines are hash-partitioned on entry_id first, so the duplicate removal
-    runs once after the shuffle: with nearly unique ids a map-side pre-pass
-    would sort every line only to remove almost nothing.
+    Duplicate removal keeps its map-side partial step: a line redelivered
+    many times (even a third of all rows) is collapsed inside every task
+    before the exchange on entry_id, so no task receives the whole group.
     """
     accepted = accepted_uploads(uploads).select("upload_id")
-    return (entries.join(accepted, "upload_id", "left_semi")
-            .repartition("entry_id").dropDuplicates(["entry_id"]))
+    return entries.join(accepted, "upload_id", "left_semi").dropDuplicates(["entry_id"])
 
 
 def clean_lines(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +119,7 @@ def ledger_quality_profile(uploads: DataFrame, entries: DataFrame) -> DataFrame:
     on upload_id over already-reduced per-line flags with partial aggregation.
     """
     accepted = accepted_uploads(uploads).select("upload_id")
-    raw = entries.join(accepted, "upload_id", "left_semi").repartition("entry_id")
+    raw = entries.join(accepted, "upload_id", "left_semi")
     per_line = (raw.groupBy("entry_id")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.first("upload_id").alias("upload_id"),
