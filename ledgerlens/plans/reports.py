@@ -87,6 +87,7 @@ def request_insights(resolution: DataFrame, scorecard: DataFrame, replies: DataF
 
 
 def business_health_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per business: grades, industry standing, outlook, biggest cost and first product."""
     i = LedgerInputs(spark, base_dir)
     store = ingest.store_for(spark, base_dir)
     ledger = i.ledger
@@ -101,11 +102,13 @@ def business_health_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The plain-text health report of every report request."""
     i = LedgerInputs(spark, base_dir)
     return report_parts(i, i.ledger, ingest.store_for(spark, base_dir)).reports
 
 
 def report_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every report split into printed pages of 53 lines, lines cut to 120 characters."""
     return rpt.report_pages(report_text(spark, base_dir))
 
 
@@ -114,11 +117,13 @@ def _output_dir(spark: SparkSession, base_dir: str, what: str) -> str:
 
 
 def write_text_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one UTF-8 text file per report request into a new output folder; return what was written."""
     reports = report_text(spark, base_dir)
     return sink.write_text_reports(reports, _output_dir(spark, base_dir, "text"))
 
 
 def write_pdf_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Render every report as a text-only A4 PDF and write them to a new output folder."""
     reports = report_text(spark, base_dir)
     return sink.write_pdf_reports(reports, rpt.report_pages(reports), _output_dir(spark, base_dir, "pdf"))
 
