@@ -99,10 +99,15 @@ def category_trend_pivot(trend: DataFrame, categories: Sequence[str] | None = No
         if len(found) > max_categories:
             raise ValueError(f"more than {max_categories} categories; use the long form")
         categories = [r["category"] for r in found]
+    categories = list(categories)
     wide = (trend.groupBy("business_id", "month_key")
-            .pivot("category", list(categories))
+            .pivot("category", categories)
             .agg(F.sum("total")))
-    cols = [F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast(MONEY_SUM).alias(c) for c in categories]
+    # Pivoted columns come in the order of ``categories``; renaming them by
+    # position avoids parsing category text (dots, backticks) as column names.
+    slots = [f"_c{i}" for i in range(len(categories))]
+    wide = wide.toDF("business_id", "month_key", *slots)
+    cols = [F.coalesce(F.col(s), F.lit(0)).cast(MONEY_SUM).alias(c) for s, c in zip(slots, categories)]
     return wide.select("business_id", "month_key", *cols)
 
 

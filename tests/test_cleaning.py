@@ -136,3 +136,13 @@ def test_coerce_amount_drop_and_parse_dates(spark):
     kept = cl.coerce_amount(uploads, entries, "drop")
     assert kept.count() == len(DIRTY_ROWS) - 1
     assert cl.parse_dates(uploads, entries).filter("not date_valid").count() == 1
+
+
+def test_pivot_keeps_odd_category_names(spark):
+    uploads, entries = tables(spark, {1: [("2025-01-05", "a.b", "1", "x"), ("2025-01-06", "we`ird", "2", "x"),
+                                          ("2025-02-06", " ", "3", "x"), ("2025-02-07", "Revenue", "4", "x")]})
+    wide = sm.category_trend_pivot(sm.category_trend(cl.clean_ledger(uploads, entries)))
+    assert wide.columns == ["business_id", "month_key", "", "a.b", "revenue", "we`ird"]
+    got = {r["month_key"]: tuple(r)[2:] for r in wide.collect()}
+    assert got == {"2025-01": (Decimal("0.00"), Decimal("1.00"), Decimal("0.00"), Decimal("2.00")),
+                   "2025-02": (Decimal("3.00"), Decimal("0.00"), Decimal("4.00"), Decimal("0.00"))}
