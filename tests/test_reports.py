@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -95,3 +96,27 @@ def test_text_and_pdf_files(spark, tmp_path):
     assert pdf.startswith(b"%PDF-1.4") and pdf.rstrip().endswith(b"%%EOF")
     assert docs["n_pages"] == 2 and pdf.count(b"/Type /Page ") == 2
     assert b"(Report) Tj" in pdf
+
+
+def _pdf_pages_text(pdf: bytes) -> list[list[str]]:
+    """The text shown on each page of a PDF written by the report writer (uncompressed streams)."""
+    pages = []
+    for stream in re.findall(rb"stream\n(.*?)\nendstream", pdf, re.S):
+        lines = []
+        for raw in re.findall(rb"\(((?:\\.|[^\\)])*)\) Tj", stream):
+            text = re.sub(rb"\\(.)", rb"\1", raw)
+            lines.append(text.decode("latin-1"))
+        pages.append(lines)
+    return pages
+
+
+def test_pdf_round_trip_matches_pages(spark, tmp_path):
+    text = "\n".join([f"Line (a) {i} \\ back" for i in range(70)] + ["Hindi सारांश", "x" * 130])
+    reports = spark.createDataFrame([(5, "Firm", "English", text)],
+                                    "request_id bigint, company_name string, language string, text string")
+    pages = rpt.report_pages(reports)
+    doc = sink.write_pdf_reports(reports, pages, str(tmp_path / "pdf")).first()
+    expected: dict[int, list[str]] = {}
+    for page, _, line in rows(pages, "page", "line_no", "text", order=("page", "line_no")):
+        expected.setdefault(page, []).append(line.encode("latin-1", errors="replace").decode("latin-1"))
+    assert _pdf_pages_text(bytes(doc["pdf"])) == [expected[p] for p in sorted(expected)]
