@@ -50,6 +50,23 @@ def write_clean_ledger(store: TableStore, ledger: DataFrame, name: str = CLEAN_L
     return store.read(name).select(*CLEAN_COLUMNS)
 
 
+def read_clean_ledger(store: TableStore, business_ids: list[int] | None = None) -> DataFrame:
+    """The newest written clean ledger, optionally only some businesses.
+
+    For a list of businesses, their bucket numbers are computed with the same
+    hash as the writer, so partition pruning reads only those bucket folders,
+    and the business_id filter is pushed into the Parquet scan, where files
+    sorted by business make row-group statistics effective.
+    """
+    table = store.read(CLEAN_LEDGER)
+    if business_ids is None:
+        return table.select(*CLEAN_COLUMNS)
+    ids = store.spark.createDataFrame([(int(b),) for b in business_ids], "business_id bigint")
+    parts = sorted({r[0] for r in ids.select(business_part(BUSINESS_PARTS)).collect()})
+    return (table.filter(F.col("business_part").isin(parts) & F.col("business_id").isin(list(business_ids)))
+            .select(*CLEAN_COLUMNS))
+
+
 def run_ingest(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Triage uploads, quarantine rejected ones, write and return the clean ledger table."""
     inputs = LedgerInputs(spark, base_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -72,3 +73,13 @@ def test_ingest_rerun_commits_a_complete_new_version(spark, small_dir, tmp_path)
     assert first.count() == second.count()
     assert len(store.versions(ingest.CLEAN_LEDGER)) == 2
     assert store.read(ingest.QUARANTINE).filter("reason is null").count() == 0
+
+
+def test_reading_some_businesses_prunes_bucket_folders(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    full = ingest.run_ingest(spark, small_dir, store)
+    some = [r[0] for r in full.select("business_id").distinct().orderBy("business_id").limit(2).collect()]
+    part = ingest.read_clean_ledger(store, some)
+    assert part.count() == full.filter(F.col("business_id").isin(some)).count()
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*business_part", plan), plan
