@@ -116,15 +116,22 @@ def _output_dir(spark: SparkSession, base_dir: str, what: str) -> str:
     return f"{workspace_dir(spark)}/reports/{ingest.run_scope(base_dir)}/{what}-{new_version()}"
 
 
+def _stored_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report texts written to the table store once, so writers and manifests reuse them."""
+    store = ingest.store_for(spark, base_dir)
+    i = LedgerInputs(spark, base_dir)
+    return store.write("report_text", report_parts(i, i.ledger, store).reports)
+
+
 def write_text_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one UTF-8 text file per report request into a new output folder; return what was written."""
-    reports = report_text(spark, base_dir)
+    reports = _stored_reports(spark, base_dir)
     return sink.write_text_reports(reports, _output_dir(spark, base_dir, "text"))
 
 
 def write_pdf_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Render every report as a text-only A4 PDF and write them to a new output folder."""
-    reports = report_text(spark, base_dir)
+    reports = _stored_reports(spark, base_dir)
     return sink.write_pdf_reports(reports, rpt.report_pages(reports), _output_dir(spark, base_dir, "pdf"))
 
 

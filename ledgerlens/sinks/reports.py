@@ -105,7 +105,14 @@ def write_text_reports(reports: DataFrame, out_dir: str, key: str = "request_id"
     text and its final newline).  The manifest comes from the reports
     themselves, so no folder listing is needed however many reports there are.
     """
-    reports.select(key, "text").write.mode("errorifexists").partitionBy(key).text(out_dir)
+    spark = reports.sparkSession
+    writers = max(spark.sparkContext.defaultParallelism,
+                  int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Writing a file costs far more than its bytes, so reports are spread over
+    # every core (a fixed count: adaptive execution would merge these small
+    # rows back into one task); each report still lands in exactly one task.
+    (reports.select(key, "text").repartition(writers, key)
+     .write.mode("errorifexists").partitionBy(key).text(out_dir))
     return reports.select(
         key, F.concat(safe_file_stem(F.col("company_name")), F.lit("_report.txt")).alias("file_name"),
         F.concat(F.lit(f"{out_dir.rstrip('/')}/{key}="), F.col(key).cast("string")).alias("folder"),
