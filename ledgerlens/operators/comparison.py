@@ -95,16 +95,19 @@ def industry_peer_percentiles(comparison: DataFrame, businesses: DataFrame) -> D
 
     Peers are the compared businesses whose industry has a norm.  Rank is
     1 + the number of peers with a strictly smaller value (ties share a rank).
+    Both metrics are ranked in one split-ranking pass, grouped by industry
+    and metric, then brought back to one row per business.
     """
-    wide = (comparison.filter(F.col("norm").isNotNull())
-            .groupBy("business_id")
-            .agg(F.max(F.when(F.col("metric") == EXPENSE_RATIO, F.col("value"))).alias("ratio_value"),
-                 F.max(F.when(F.col("metric") == PROFIT_MARGIN, F.col("value"))).alias("margin_value"))
-            .join(businesses.select("business_id", "industry"), "business_id"))
-    peers = wide.groupBy("industry").agg(F.count(F.lit(1)).alias("peers"))
-    ranked = count_smaller_within_groups(wide, ["industry"], "ratio_value", "_ratio_smaller")
-    ranked = count_smaller_within_groups(ranked, ["industry"], "margin_value", "_margin_smaller")
-    out = join_null_safe(ranked, peers, ["industry"], "inner")
+    values = (comparison.filter(F.col("norm").isNotNull())
+              .join(businesses.select("business_id", "industry"), "business_id")
+              .select("business_id", "industry", "metric", "value"))
+    peers = values.filter(F.col("metric") == EXPENSE_RATIO).groupBy("industry").agg(
+        F.count(F.lit(1)).alias("peers"))
+    ranked = count_smaller_within_groups(values, ["industry", "metric"], "value", "_smaller")
+    per_business = (ranked.groupBy("business_id", "industry")
+                    .agg(F.max(F.when(F.col("metric") == EXPENSE_RATIO, F.col("_smaller"))).alias("_ratio_smaller"),
+                         F.max(F.when(F.col("metric") == PROFIT_MARGIN, F.col("_smaller"))).alias("_margin_smaller")))
+    out = join_null_safe(per_business, peers, ["industry"], "inner")
 
     def pct(smaller: Column) -> Column:
         return F.when(F.col("peers") > 1, smaller.cast("double") / (F.col("peers") - 1).cast("double")) \
