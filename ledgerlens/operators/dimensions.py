@@ -1,7 +1,7 @@
 """Size-checked broadcast of small dimension tables (industry norms, phrases).
 
 A broadcast hint is only given after proving the table is small: at most
-``max_rows + 1`` rows are counted.  The verdict is remembered per session
+``max_rows + 1`` rows are counted.  The result is remembered per session
 and analysed plan, so a job that attaches the same norms or phrases several
 times checks them once.  A larger table gets no hint and the planner keeps
 a shuffle join for it.

@@ -92,6 +92,6 @@ def duck_rows(con, sql: str, columns) -> list[tuple]:
     names = res.columns
     missing = [c for c in columns if c not in names]
     if missing:
-        raise AssertionError(f"reference lacks columns {missing}")
+        raise AssertionError(f"SQL result lacks columns {missing}")
     idx = [names.index(c) for c in columns]
     return [tuple(_norm(r[i]) for i in idx) for r in res.fetchall()]
