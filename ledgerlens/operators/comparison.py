@@ -96,7 +96,8 @@ def industry_peer_percentiles(comparison: DataFrame, businesses: DataFrame) -> D
     Peers are the compared businesses whose industry has a norm.  Rank is
     1 + the number of peers with a strictly smaller value (ties share a rank).
     Both metrics are ranked in one split-ranking pass, grouped by industry
-    and metric, then brought back to one row per business.
+    and metric, then brought back to one row per business; the pass
+    checkpoints the per-industry values once when this is called.
     """
     values = (comparison.filter(F.col("norm").isNotNull())
               .join(businesses.select("business_id", "industry"), "business_id")

@@ -54,7 +54,10 @@ def prefix_sum_within_groups(df: DataFrame, group_cols: Sequence[str], order: Se
                              num_partitions: int | None = None) -> DataFrame:
     """Adds ``out_col``: the sum of ``weight`` over the rows of the same group
     that come strictly earlier in ``order`` (which must be a total order
-    within the group)."""
+    within the group).
+
+    Runs one job when called: the range-partitioned rows are checkpointed.
+    """
     n = _partitions(df, num_partitions)
     workspace_dir(df.sparkSession)  # makes sure a checkpoint folder is configured
     ranged = (df.withColumn("_w", weight)

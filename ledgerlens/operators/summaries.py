@@ -152,7 +152,11 @@ def _head_order() -> list[Column]:
 
 
 def expense_heads(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
-    """business_id, head, total, rank: heads ranked by total descending, ties by head."""
+    """business_id, head, total, rank: heads ranked by total descending, ties by head.
+
+    The ranking is split across tasks (see ``ranking.rank_within_groups``),
+    which checkpoints the aggregated heads once when this is called.
+    """
     totals = expense_head_totals(ledger, uploads)
     return rank_within_groups(totals, ["business_id"], _head_order(), "rank")
 
