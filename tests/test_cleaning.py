@@ -146,3 +146,13 @@ def test_pivot_keeps_odd_category_names(spark):
     got = {r["month_key"]: tuple(r)[2:] for r in wide.collect()}
     assert got == {"2025-01": (Decimal("0.00"), Decimal("1.00"), Decimal("0.00"), Decimal("2.00")),
                    "2025-02": (Decimal("3.00"), Decimal("0.00"), Decimal("4.00"), Decimal("0.00"))}
+
+
+def test_upload_arrival_lag_by_hand(spark):
+    uploads, entries = tables(spark, {1: [("2025-05-01", "Revenue", "1", "a"), ("2025-05-30", "Expense", "1", "b"),
+                                          ("2025-01-01", "Expense", "1", "c"), ("junk", "Revenue", "1", "d")]})
+    # every line arrives at 2025-06-01 12:00, so the lags are 31, 2 and 151 days; the undated line is left out
+    ledger = cl.clean_ledger(uploads, entries, ("loaded_at",))
+    got = rows(cl.upload_arrival_lag(ledger), "business_id", "dated_lines", "median_lag_days", "p90_lag_days",
+               "max_lag_days", "late_lines")
+    assert got == [(1, 3, 31, 151, 151, 1)]
