@@ -30,6 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +38,12 @@ from pyspark.sql.window import Window
 
 from ledgerlens.llm.components import smallest_reachable
 from ledgerlens.llm.text import as_row
-from ledgerlens.llm.workers import kept
 from ledgerlens.sinks.tables import TableStore
 
 SKETCH_BITS = 2048
 TILE = 1500
-REMEMBERED = 1_000_000
+TEXTS_AT_ONCE = 1000
+BITS = 2**21
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CLASSES = "id bigint, text_hash bigint, n_shingles bigint, class bigint, parts array<bigint>"
 
@@ -54,28 +55,30 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered."""
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """Per text the sorted distinct hashes of its runs of ``length`` words; a shorter text is one shingle.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def shingles(text: str | None, length: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``length`` words; a shorter text is one shingle."""
-    words = (text or "").encode().lower().split()  # bytes: only A-Z and ASCII white space matter
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    known = kept(("word hashes",), WordHashes)
-    hashes = np.array([known[w] for w in words], dtype=np.uint64)
-    runs = max(1, len(words) - length + 1)
-    total = np.full(runs, len(words) if len(words) < length else length, dtype=np.uint64)
-    for i in range(min(length, len(words))):
-        total = scrambled(total * MIX + hashes[i:i + runs])
-    return np.unique(total)
+    Words end at ASCII white space, and only A-Z are lower-cased.
+    """
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.slice(at, TEXTS_AT_ONCE).fill_null("")))
+        split = pc.ascii_split_whitespace(trimmed)
+        parts, some = pc.list_value_length(split).to_numpy(), pc.binary_length(trimmed).to_numpy() > 0
+        words = split.flatten().dictionary_encode()
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+        flat, counts = hashes[words.indices.to_numpy()][np.repeat(some, parts)], np.where(some, parts, 0)
+        runs = run_hashes(flat, length)
+        for start, count in zip(np.cumsum(counts) - counts, counts):
+            yield (np.unique(runs[start:start + count - length + 1]) if count >= length
+                   else run_hashes(flat[start:start + count], max(1, count)))
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` words."""
+    total = np.full(max(0, len(words) - length + 1), length, dtype=np.uint64)
+    for i in range(length):
+        total = scrambled(total * MIX + words[i:i + len(total)])
+    return total
 
 
 def band_of(size: int, percent: int) -> int:
@@ -96,14 +99,30 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
         where = part[starts].astype(np.uint64)
         label = np.uint64(band + 1) << np.uint64(40)
         keys.append(scrambled(np.bitwise_xor.reduceat(found, starts) ^ scrambled(where + label)))
-        empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), where, assume_unique=True)
         # All equal parts can be empty only if this document fills few parts enough.
         if len(where) <= (100 - percent) * len(found) // percent:
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), where, assume_unique=True)
             a, b = np.triu_indices(len(empty), 1)
             keys.append(scrambled(scrambled(empty[a] + label) * MIX + empty[b]))
     return np.concatenate(keys)
 
 
+def class_of(found: np.ndarray) -> int:
+    return xxhash.xxh64_intdigest(found.tobytes()) - 2**63
+
+
+def hash_bits(hashes: DataFrame) -> np.ndarray:
+    """A bit set of BITS places in which each given 64-bit hash has its place.
+
+    Its size never grows.  A clear place proves that a hash is not among the given
+    ones, which spares most rows a shuffle; set places are checked by a join.
+    """
+    places = hashes.select(F.pmod(F.col(hashes.columns[0]), F.lit(BITS)).alias("place")).distinct().toArrow()
+    bits = np.zeros(BITS, dtype=bool)
+    bits[places["place"].to_numpy()] = True
+    return np.packbits(bits)
+
+
 def classify(docs: DataFrame, length: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Per document its class (a hash of the shingle set) and, once per task and class, the part keys."""
 
@@ -111,9 +130,8 @@ def classify(docs: DataFrame, length: int, percent: int, id_col: str, text_col:
         seen = set()
         for batch in batches:
             sizes, names, keys = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = shingles(text, length)
-                name = xxhash.xxh64_intdigest(found.tobytes()) - 2**63 if len(found) else None
+            for found in shingle_sets(batch.column("text"), length):
+                name = class_of(found) if len(found) else None
                 sizes.append(len(found))
                 names.append(name)
                 keys.append(part_keys(found, percent).view(np.int64) if len(found) and name not in seen else None)
@@ -127,8 +145,17 @@ def classify(docs: DataFrame, length: int, percent: int, id_col: str, text_col:
                        F.col(text_col).alias("text")).mapInArrow(classes, CLASSES)
 
 
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    place = np.searchsorted(a, b)
+    place[place == len(a)] = 0
+    shared = int((a[place] == b).sum())
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
 def search(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links (smallest class, class) that connect each linked group of one neighbourhood."""
+    if len(sets) == 2:
+        return [(min(names), max(names))] if linked(*sets, percent) else []
     sizes = np.array([len(s) for s in sets])
     sketches = np.zeros((len(sets), SKETCH_BITS // 64), dtype=np.uint64)
     for row, found in zip(sketches, sets):
@@ -143,14 +170,7 @@ def search(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
             least = np.bitwise_count(sketches[left] ^ sketches[at]).sum(axis=1, dtype=np.int64)
             # |A n B| >= percent/100 |A u B| means |A ^ B| <= (100 - percent) / (100 + percent) (|A| + |B|).
             near = np.flatnonzero((100 + percent) * least <= (100 - percent) * (sizes[left] + sizes[at]))
-            hits = []
-            for i in near:
-                other = sets[left[i]]
-                place = np.searchsorted(sets[at], other)
-                place[place == len(sets[at])] = 0
-                shared = int((sets[at][place] == other).sum())
-                if 100 * shared >= percent * (sizes[at] + len(other) - shared):
-                    hits.append(i)
+            hits = [i for i in near if linked(sets[at], sets[left[i]], percent)]
             found = left[hits]
             left = np.delete(left, hits)
             reached += found.tolist()
@@ -160,7 +180,7 @@ def search(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """One row per document: id, text_hash, n_shingles, class, component_id, and whether it is ``first``.
+    """One row per document: id, text_hash, n_shingles, class, group_size, component_id, first.
 
     ``component_id`` is the smallest id reachable by links.  ``first`` marks the
     document that stands for its component (all rows equal to it are marked).
@@ -169,16 +189,18 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
     classes = TableStore.default(spark, "llm").write(
         "shingle_classes", classify(docs, length, percent, id_col, text_col))
     of_class = (classes.filter("class is not null").groupBy("class")
-                .agg(F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "text_hash")).alias("doc")))
+                .agg(F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "text_hash")).alias("doc"),
+                     F.count(F.lit(1)).alias("rows")))
     links = find_links(docs, classes, of_class, length, percent, id_col, text_col)
     joined = smallest_reachable(links)
     grouped = of_class.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
-    best = grouped.groupBy("component").agg(F.min("doc").alias("best"))
-    placed = grouped.select("class", "component").join(best, "component").select("class", "best")
+    best = grouped.groupBy("component").agg(F.min("doc").alias("best"), F.sum("rows").alias("group_size"))
+    placed = grouped.select("class", "component").join(best, "component").select("class", "best", "group_size")
     alone = F.col("best").isNull()
     return (classes.select("id", "text_hash", "n_shingles", "class").join(placed, "class", "left")
             .select(F.col("id").alias(id_col), "text_hash", "n_shingles", "class",
+                    F.coalesce("group_size", F.lit(1)).alias("group_size"),
                     F.when(alone, F.col("id")).otherwise(F.col("best.id")).alias("component_id"),
                     (alone | (F.col("id").eqNullSafe(F.col("best.id"))
                               & (F.col("text_hash") == F.col("best.text_hash")))).alias("first")))
@@ -192,37 +214,48 @@ def find_links(docs: DataFrame, classes: DataFrame, of_class: DataFrame, length:
     near = (met.withColumn("lead", lead).filter("class != lead").select("lead", "class").distinct()).checkpoint()
     members = near.union(near.select("lead", F.col("lead").alias("class")).distinct())
     tiles = near.groupBy("lead").agg(F.ceil((F.count(F.lit(1)) + 1) / TILE).cast("int").alias("tiles"))
-    needed = (of_class.join(members.select("class").distinct(), "class")
-              .select("class", F.col("doc.id").alias("id"), F.col("doc.text_hash").alias("text_hash")))
+    bits = hash_bits(of_class.join(members.select("class").distinct(), "class").select("doc.text_hash"))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(bits).view(bool)
         for batch in batches:
-            sets = [shingles(t, length).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(sets, pa.binary())], names=["class", "found"])
+            some = batch.filter(pa.array(wanted[batch.column("text_hash").to_numpy() % BITS]))
+            found = [f for f in shingle_sets(some.column("text"), length) if len(f)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([class_of(f) for f in found], pa.int64()), pa.array([f.tobytes() for f in found], pa.binary())],
+                names=["class", "found"])
 
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_hash"),
-                        F.col(text_col).alias("text"))
-    sets = (texts.join(needed, texts["id"].eqNullSafe(needed["id"]) & (texts["text_hash"] == needed["text_hash"]))
-            .select("class", "text").mapInArrow(to_sets, "class bigint, found binary"))
+    sets = (docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+            .mapInArrow(to_sets, "class bigint, found binary")
+            .join(members.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"]))
     own = F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int")
     grouped = (members.join(tiles, "lead").withColumn("own", own)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
                .select("class", "lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
                .join(sets, "class"))
 
-    def links_of(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("class")
-        found = search(group["class"].tolist(), [np.frombuffer(s, dtype=np.uint64) for s in group["found"]], percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    def links_of(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in group["found"].to_pylist()]
+        found = search(group["class"].to_pylist(), sets, percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return grouped.groupBy("lead", "i", "j").applyInPandas(links_of, "a bigint, b bigint").distinct()
+    return grouped.groupBy("lead", "i", "j").applyInArrow(links_of, "a bigint, b bigint").distinct()
 
 
 def keep_first(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """One document of each group of similar ones, with its own columns; repeated rows count as copies."""
-    marked = similar_documents(docs, length, percent, id_col, text_col)
+    marked = similar_documents(docs, length, percent, id_col, text_col).checkpoint()
+    bits = hash_bits(marked.filter("group_size > 1 or class is null").select("text_hash"))
+
+    @F.pandas_udf("boolean")
+    def maybe_shared(text_hash: pd.Series) -> pd.Series:
+        return pd.Series(np.unpackbits(bits).view(bool)[text_hash.to_numpy() % BITS])
+
+    rows = (as_row(docs).withColumn("id", F.col(f"row.`{id_col}`"))
+            .withColumn("text_hash", F.xxhash64(f"row.`{text_col}`")).withColumn("shared", maybe_shared("text_hash")))
     first = marked.filter("first").select(F.col(id_col).alias("first_id"), F.col("text_hash").alias("first_text")).distinct()
-    rows = as_row(docs).withColumn("id", F.col(f"row.`{id_col}`")).withColumn("text_hash", F.xxhash64(f"row.`{text_col}`"))
-    return (rows.join(first, rows["id"].eqNullSafe(first["first_id"]) & (rows["text_hash"] == first["first_text"]))
-            .dropDuplicates(["id", "text_hash"]).select("row.*"))
+    shared = rows.filter("shared").join(
+        first, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_text")))
+    return (rows.filter("not shared").select("row.*")
+            .union(shared.dropDuplicates(["id", "text_hash"]).select("row.*")))
