@@ -40,12 +40,11 @@ from ledgerlens.llm.components import smallest_reachable
 from ledgerlens.llm.text import as_row
 from ledgerlens.sinks.tables import TableStore
 
-SKETCH_BITS = 2048
 TILE = 1500
 TEXTS_AT_ONCE = 1000
 BITS = 2**21
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CLASSES = "id bigint, text_hash bigint, n_shingles bigint, class bigint, parts array<bigint>"
+CLASSES = "id bigint, text_hash bigint, n_shingles bigint, class bigint, sketch binary, parts array<bigint>"
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -129,22 +128,46 @@ def classify(docs: DataFrame, length: int, percent: int, id_col: str, text_col:
     def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, names, keys = [], [], []
+            sizes, names, sketches, keys = [], [], [], []
             for found in shingle_sets(batch.column("text"), length):
                 name = class_of(found) if len(found) else None
                 sizes.append(len(found))
                 names.append(name)
-                keys.append(part_keys(found, percent).view(np.int64) if len(found) and name not in seen else None)
+                new = len(found) and name not in seen
+                sketches.append(parity_sketch(found) if new else None)
+                keys.append(part_keys(found, percent).view(np.int64) if new else None)
                 seen.add(name)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
-                 pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "text_hash", "n_shingles", "class", "parts"])
+                 pa.array(names, pa.int64()), pa.array(sketches, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["id", "text_hash", "n_shingles", "class", "sketch", "parts"])
 
     return docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(text_col).alias("text")).mapInArrow(classes, CLASSES)
 
 
+def parity_sketch(found: np.ndarray) -> bytes:
+    """One bit flipped per shingle, in the smallest power of two of at least two bits per shingle."""
+    bits = max(64, 1 << (2 * len(found) - 1).bit_length())
+    flips = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).tobytes()
+
+
+def as_matrix(sketches: list[bytes]) -> np.ndarray:
+    """Sketches folded to the size of the smallest; folding keeps the lower bound."""
+    width = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width), axis=0) for s in sketches])
+
+
+def may_link(matrix: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the others the sketches do not rule out.
+
+    |A n B| >= percent/100 |A u B| means |A ^ B| <= (100 - percent) / (100 + percent) (|A| + |B|).
+    """
+    least = np.bitwise_count(matrix[others] ^ matrix[one]).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * least <= (100 - percent) * (sizes[others] + sizes[one])
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     place = np.searchsorted(a, b)
     place[place == len(a)] = 0
@@ -157,19 +180,14 @@ def search(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
     if len(sets) == 2:
         return [(min(names), max(names))] if linked(*sets, percent) else []
     sizes = np.array([len(s) for s in sets])
-    sketches = np.zeros((len(sets), SKETCH_BITS // 64), dtype=np.uint64)
-    for row, found in zip(sketches, sets):
-        bits = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-        row[:] = np.packbits(bits.astype(np.uint8)).view(np.uint64)
+    matrix = as_matrix([parity_sketch(s) for s in sets])
     left, links = np.argsort(names), []
     while len(left):
         root, left = left[0], left[1:]
         reached = [root]
         while reached and len(left):
             at = reached.pop()
-            least = np.bitwise_count(sketches[left] ^ sketches[at]).sum(axis=1, dtype=np.int64)
-            # |A n B| >= percent/100 |A u B| means |A ^ B| <= (100 - percent) / (100 + percent) (|A| + |B|).
-            near = np.flatnonzero((100 + percent) * least <= (100 - percent) * (sizes[left] + sizes[at]))
+            near = np.flatnonzero(may_link(matrix, sizes, at, left, percent))
             hits = [i for i in near if linked(sets[at], sets[left[i]], percent)]
             found = left[hits]
             left = np.delete(left, hits)
@@ -211,9 +229,24 @@ def find_links(docs: DataFrame, classes: DataFrame, of_class: DataFrame, length:
     """Verified links (a, b) between classes, enough to connect all that are linked."""
     met = classes.select("class", F.explode("parts").alias("part"))
     lead = F.first("class").over(Window.partitionBy("part").orderBy("class"))
-    near = (met.withColumn("lead", lead).filter("class != lead").select("lead", "class").distinct()).checkpoint()
+    near = met.withColumn("lead", lead).filter("class != lead").select("lead", "class").distinct().checkpoint()
     members = near.union(near.select("lead", F.col("lead").alias("class")).distinct())
     tiles = near.groupBy("lead").agg(F.ceil((F.count(F.lit(1)) + 1) / TILE).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int")
+    tiled = (members.join(tiles, "lead").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+             .select("class", "lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def possible(group: pa.Table) -> pa.Table:
+        """Members that some other member's sketch does not rule out."""
+        matrix, sizes = as_matrix(group["sketch"].to_pylist()), group["n_shingles"].to_numpy()
+        everyone = np.arange(len(sizes))
+        keep = [may_link(matrix, sizes, one, everyone, percent).sum() > 1 for one in everyone]
+        return group.select(["class", "lead", "i", "j"]).filter(pa.array(keep, pa.bool_()))
+
+    sketches = classes.filter("sketch is not null").select("class", "n_shingles", "sketch").dropDuplicates(["class"])
+    members = (tiled.join(sketches, "class").groupBy("lead", "i", "j")
+               .applyInArrow(possible, "class bigint, lead bigint, i int, j int").checkpoint())
     bits = hash_bits(of_class.join(members.select("class").distinct(), "class").select("doc.text_hash"))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,18 +261,12 @@ def find_links(docs: DataFrame, classes: DataFrame, of_class: DataFrame, length:
     sets = (docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
             .mapInArrow(to_sets, "class bigint, found binary")
             .join(members.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"]))
-    own = F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int")
-    grouped = (members.join(tiles, "lead").withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-               .select("class", "lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-               .join(sets, "class"))
-
     def links_of(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, dtype=np.uint64) for s in group["found"].to_pylist()]
         found = search(group["class"].to_pylist(), sets, percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return grouped.groupBy("lead", "i", "j").applyInArrow(links_of, "a bigint, b bigint").distinct()
+    return members.join(sets, "class").groupBy("lead", "i", "j").applyInArrow(links_of, "a bigint, b bigint").distinct()
 
 
 def keep_first(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
