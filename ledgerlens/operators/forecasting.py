@@ -75,7 +75,7 @@ def _d(c: Column) -> Column:
 
 def _slope(n: Column, s: Column, t: Column) -> Column:
     num = (t * 2 - s * (n - 1)) * 6
-    return _d(num) / _d(n * (n * n - 1))
+    return _d(num) / (_d(n) * (_d(n) * _d(n) - 1))
 
 
 def _intercept(n: Column, s: Column, t: Column) -> Column:
@@ -86,7 +86,7 @@ def _intercept(n: Column, s: Column, t: Column) -> Column:
 def _predict(n: Column, s: Column, t: Column, h: Column) -> Column:
     """Fitted value at t = n - 1 + h, floored at 0."""
     num = s * (n * n - 1) + (t * 2 - s * (n - 1)) * ((n - 1 + h * 2) * 3)
-    return F.greatest(_d(num) / _d(n * (n * n - 1)), F.lit(0.0))
+    return F.greatest(_d(num) / (_d(n) * (_d(n) * _d(n) - 1)), F.lit(0.0))
 
 
 def trend_fit(history: DataFrame) -> DataFrame:

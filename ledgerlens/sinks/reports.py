@@ -28,14 +28,14 @@ LEADING = 14
 
 
 def _pdf_escape(line: str) -> bytes:
-    raw = line.encode("latin-1", errors="replace")
+    raw = line.encode("cp1252", errors="replace")
     return raw.replace(b"\\", b"\\\\").replace(b"(", b"\\(").replace(b")", b"\\)")
 
 
 def render_pdf(pages: list[list[str]]) -> bytes:
     """A minimal PDF 1.4 document with one text page per list of lines.
 
-    Characters outside Latin-1 are replaced, as a built-in font has no glyphs
+    Characters outside Windows-1252 are replaced, as a built-in font has no glyphs
     for other scripts.
     """
     objects: list[bytes] = []

@@ -46,12 +46,12 @@ def test_sample_report_lines(spark):
     text = reports.first()["text"]
     lines = text.split("\n")
     assert len(lines) == 29
-    assert lines[:4] == ["Health report", "Company: Shop/One", "Industry: Retail", "-" * 50]
-    assert lines[5:10] == ["Total Revenue: 790,000", "Total Expense: 299,000", "Net (Revenue - Expense): 491,000",
-                           "Expense Ratio: 0.38", "Profit Margin: 0.62"]
+    assert lines[:4] == ["Health report", "Prepared for Shop/One", "Sector: Retail", "-" * 50]
+    assert lines[5:10] == ["Earned: 790,000", "Spent: 299,000", "Left over: 491,000",
+                           "Spent per unit earned: 0.38", "Kept per unit earned: 0.62"]
     assert "Jan 2025: Revenue=165,000, Expense=68,000, Net=97,000" in lines
     assert "May 2025: Revenue=252,500, Expense=86,000, Net=166,500" in lines
-    assert "Expense Ratio: Your=0.38 | Industry=0.75 | Status=Good" in lines
+    assert "Expense Ratio: yours 0.38, typical 0.75, rated Good" in lines
     assert lines[-1] == "Disclaimer: Not advice."
 
 
@@ -59,7 +59,7 @@ def test_insights_section_and_language(spark):
     reports, _, _ = _sample_report(spark, "Keep going.\nSecond line.", language="Hindi")
     lines = reports.first()["text"].split("\n")
     assert lines[0] == "रिपोर्ट"
-    assert lines[-5:-1] == ["AI Insights & Recommendations", "Keep going.", "Second line.", "-" * 50]
+    assert lines[-5:-1] == ["Advice", "Keep going.", "Second line.", "-" * 50]
     assert lines[-1] == "Disclaimer: Not advice."
 
 
@@ -67,8 +67,8 @@ def test_narrative_in_both_languages(spark):
     _, card, phrases = _sample_report(spark)
     en = ins.insight_narrative(card, phrases, "English").first()["text"]
     hi = ins.insight_narrative(card, phrases, "Hindi").first()["text"]
-    assert "- Total Revenue: 790,000" in en and "- Approx profit margin: 62.2%" in en
-    assert "- कुल राजस्व: 790,000" in hi
+    assert "- Money earned: 790,000" in en and "- Share of earnings kept: 62.2%" in en
+    assert "- कमाई: 790,000" in hi
     assert "- Costs are well controlled." in en
 
 
