@@ -69,7 +69,7 @@ def test_narrative_in_both_languages(spark):
     hi = ins.insight_narrative(card, phrases, "Hindi").first()["text"]
     assert "- Money earned: 790,000" in en and "- Share of earnings kept: 62.2%" in en
     assert "- कमाई: 790,000" in hi
-    assert "- Costs are well controlled." in en
+    assert "- Spending leaves a comfortable part of earnings." in en
 
 
 def test_pages_cut_lines_and_break_pages(spark):
