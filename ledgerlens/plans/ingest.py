@@ -29,6 +29,7 @@ BUSINESS_PARTS = 64
 
 CLEAN_SCHEMA = ("entry_id bigint, upload_id bigint, business_id bigint, line_no int, txn_date date, "
                 "category string, amount decimal(18,2), amount_valid boolean, description string")
+INCREMENTAL_SCHEMA = CLEAN_SCHEMA + ", business_part int"
 
 
 def run_scope(base_dir: str) -> str:
@@ -91,9 +92,9 @@ def incremental_load(spark: SparkSession, base_dir: str, store: TableStore | Non
     Its rows are written as a new segment and only then is the segment's
     commit record (with the new high-water mark) written, so a run stopped
     midway leaves nothing visible and its rerun starts from the same mark.
-    Redelivered copies are identical rows, including loaded_at, so they fall
-    into one window and are removed there.  Lines of rejected uploads never
-    enter.  Returns the whole table after the run.
+    Copies of an entry are removed inside the window and against the entries
+    already in the table.  Lines of rejected uploads never enter.  Returns the
+    whole table after the run.
     """
     inputs = LedgerInputs(spark, base_dir)
     store = store or store_for(spark, base_dir)
@@ -110,6 +111,10 @@ def incremental_load(spark: SparkSession, base_dir: str, store: TableStore | Non
             window = window.filter(F.col("loaded_at") > F.lit(low).cast(ts_type))
         rows = clean_ledger(inputs.uploads, window).withColumn(
             "business_part", business_part(BUSINESS_PARTS))
+        if segments:
+            loaded = store.read_segments(INCREMENTAL_LEDGER, INCREMENTAL_SCHEMA)
+            rows = rows.join(loaded.select("business_part", "business_id", "entry_id"),
+                             ["business_part", "business_id", "entry_id"], "left_anti")
         store.append_segment(INCREMENTAL_LEDGER, rows, {"high_water": str(up_to), "low_water": low or ""},
                              partition_by=["business_part"], rebalance_by=["business_part"])
-    return store.read_segments(INCREMENTAL_LEDGER, CLEAN_SCHEMA + ", business_part int").select(*CLEAN_COLUMNS)
+    return store.read_segments(INCREMENTAL_LEDGER, INCREMENTAL_SCHEMA).select(*CLEAN_COLUMNS)

@@ -3,17 +3,15 @@
 Ledger lines arrive continuously into the entries folder (a file source),
 uploads are a static table.  Each stream:
 
-* drops redelivered copies with ``dropDuplicatesWithinWatermark`` on
-  entry_id, watermarked on loaded_at.  Copies are identical rows, loaded_at
-  included, so they always meet within the watermark, and the dedup state
-  stays bounded by the watermark delay instead of growing with every line;
+* drops redelivered copies by entry_id, however late a copy comes and
+  whatever loaded_at it carries.  No line is dropped for being late, so there
+  is no watermark; the ids seen so far are kept in RocksDB on the executors'
+  disks and in the checkpoint, not in memory;
 * keeps only lines of accepted uploads (a stream-static semi join) and types
   them with the batch cleaning rules.
 
-Lines long after their transaction month are not late for the stream: the
-watermark is on loaded_at, and aggregation state is keyed by business (and
-month) with no event-time eviction, so a line about an old month still
-updates it.  State therefore holds one row per business month, never per line.
+Aggregation state is keyed by business (and month) and never evicted, so a line
+about an old month still updates it.
 
 Sinks are restart-safe: the clean ledger uses the file sink (exactly once
 through its commit log); aggregates are written in update mode by
@@ -39,8 +37,9 @@ from ledgerlens.sources.uploads import accepted_uploads
 
 # Bump when the layout of a stream's state or sink changes, so a new layout
 # never resumes from an old checkpoint.
-STREAM_LAYOUT = "v2"
-DEFAULT_WATERMARK = "1 day"
+STREAM_LAYOUT = "v3"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -48,7 +47,7 @@ def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
 
 
 def clean_line_stream(spark: SparkSession, entries_path: str, uploads: DataFrame,
-                      watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of clean ledger lines (with loaded_at) from an entries folder."""
     schema = spark.read.parquet(entries_path).schema
     reader = spark.readStream.schema(schema)
@@ -60,18 +59,19 @@ def clean_line_stream(spark: SparkSession, entries_path: str, uploads: DataFrame
         raw = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         raw = reader.parquet(entries_path)
-    # Watermarks need a zoned timestamp; loaded_at is a wall-clock time.  The
-    # cast keeps its order (up to daylight-saving edges, far inside the delay).
-    timed = raw.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-    deduped = (timed.withWatermark("_event_time", watermark)
-               .dropDuplicatesWithinWatermark(["entry_id"]))
     accepted = accepted_uploads(uploads).select("upload_id")
-    return clean_lines(deduped.join(accepted, "upload_id", "left_semi"), extra=("loaded_at",))
+    lines = raw.join(accepted, "upload_id", "left_semi").dropDuplicates(["entry_id"])
+    return clean_lines(lines, extra=("loaded_at",))
 
 
-def _run(writer, root: str) -> None:
+def _run(spark: SparkSession, writer, root: str) -> None:
     """Processes everything available now, then stops; a rerun resumes from the checkpoint."""
-    query = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:  # A query copies the settings when it starts.
+        query = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -93,7 +93,7 @@ def _upsert_log(path: str):
 def clean_ledger_stream(spark: SparkSession, entries_path: str, uploads: DataFrame, root: str) -> DataFrame:
     """Runs the clean-ledger stream over what has arrived and returns the table so far."""
     lines = clean_line_stream(spark, entries_path, uploads)
-    _run(lines.writeStream.format("parquet").option("path", f"{root}/data").outputMode("append"), root)
+    _run(spark, lines.writeStream.format("parquet").option("path", f"{root}/data").outputMode("append"), root)
     return spark.read.parquet(f"{root}/data").select(*CLEAN_COLUMNS)
 
 
@@ -107,7 +107,7 @@ def monthly_summary_stream(spark: SparkSession, entries_path: str, uploads: Data
     monthly = (lines.filter(F.col("txn_date").isNotNull())
                .groupBy("business_id", month_start(F.col("txn_date")).alias("month"))
                .agg(_side(REVENUE).alias("revenue"), _side(EXPENSE).alias("expense")))
-    _run(monthly.writeStream.outputMode("update").foreachBatch(_upsert_log(f"{root}/changes")), root)
+    _run(spark, monthly.writeStream.outputMode("update").foreachBatch(_upsert_log(f"{root}/changes")), root)
     current = latest_per_key(spark.read.parquet(f"{root}/changes"), ["business_id", "month"])
     return current.select("business_id", "month", month_label(F.col("month")).alias("month_label"),
                           "revenue", "expense",
@@ -119,7 +119,7 @@ def scorecard_stream(spark: SparkSession, entries_path: str, uploads: DataFrame,
     lines = clean_line_stream(spark, entries_path, uploads)
     totals = (lines.groupBy("business_id")
               .agg(_side(REVENUE).alias("revenue"), _side(EXPENSE).alias("expense")))
-    _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_log(f"{root}/changes")), root)
+    _run(spark, totals.writeStream.outputMode("update").foreachBatch(_upsert_log(f"{root}/changes")), root)
     current = latest_per_key(spark.read.parquet(f"{root}/changes"), ["business_id"])
     current = current.withColumn("net", (F.col("revenue") - F.col("expense")).cast(MONEY_SUM))
     return scorecard_from_totals(current).select(*SCORECARD_COLUMNS)

@@ -28,8 +28,11 @@ def _arrivals(spark):
         .withColumn("loaded_at", F.lit(T0 + dt.timedelta(days=30)))
     late = first.filter("entry_id = 1").withColumn("entry_id", F.lit(11).cast("bigint")) \
         .withColumn("amount_text", F.lit("1000")).withColumn("loaded_at", F.lit(T0 + dt.timedelta(days=400)))
-    copy = second  # the same row delivered again later
-    return uploads, [first, second, late.unionByName(copy)]
+    # Copies of earlier lines, one with a new loading time, and a line loaded long before the others.
+    copies = second.unionByName(first.filter("entry_id = 2").withColumn("loaded_at", F.lit(T0 + dt.timedelta(days=401))))
+    old = first.filter("entry_id = 3").withColumn("entry_id", F.lit(12).cast("bigint")) \
+        .withColumn("amount_text", F.lit("2")).withColumn("loaded_at", F.lit(T0 - dt.timedelta(days=90)))
+    return uploads, [first, second, late.unionByName(copies).unionByName(old)]
 
 
 def test_streams_update_with_late_lines_and_ignore_copies(spark, tmp_path):
@@ -41,15 +44,15 @@ def test_streams_update_with_late_lines_and_ignore_copies(spark, tmp_path):
         ledger = st.clean_ledger_stream(spark, str(entries), uploads, roots["ledger"])
         monthly = st.monthly_summary_stream(spark, str(entries), uploads, roots["monthly"])
         card = st.scorecard_stream(spark, str(entries), uploads, roots["card"])
-    assert sorted(r[0] for r in ledger.select("entry_id").collect()) == [1, 2, 3, 10, 11]
+    assert sorted(r[0] for r in ledger.select("entry_id").collect()) == [1, 2, 3, 10, 11, 12]
     got = rows(monthly, "business_id", "month", "revenue", "expense", order=("business_id", "month"))
     assert got == [(1, dt.date(2025, 1, 1), Decimal("1100.00"), Decimal("40.00")),
-                   (2, dt.date(2025, 2, 1), Decimal("15.00"), Decimal("0.00"))]
+                   (2, dt.date(2025, 2, 1), Decimal("17.00"), Decimal("0.00"))]
     assert rows(card, "business_id", "revenue", "risk_level", order=("business_id",)) == [
-        (1, Decimal("1100.00"), "Low Risk"), (2, Decimal("15.00"), "Low Risk")]
+        (1, Decimal("1100.00"), "Low Risk"), (2, Decimal("17.00"), "Low Risk")]
     again = st.scorecard_stream(spark, str(entries), uploads, roots["card"])  # a restart adds nothing
     assert rows(again, "business_id", "revenue", order=("business_id",)) == [
-        (1, Decimal("1100.00")), (2, Decimal("15.00"))]
+        (1, Decimal("1100.00")), (2, Decimal("17.00"))]
 
 
 def test_incremental_runs_equal_one_full_ingest(spark, odd_dir, tmp_path):
@@ -66,6 +69,17 @@ def test_incremental_runs_equal_one_full_ingest(spark, odd_dir, tmp_path):
     assert len(store.segments(ingest.INCREMENTAL_LEDGER)) == 3
 
 
+def test_incremental_run_skips_copies_loaded_later(spark, tmp_path):
+    uploads, (first, _, _) = _arrivals(spark)
+    store, base = TableStore(spark, str(tmp_path / "store")), tmp_path / "tables"
+    uploads.write.parquet(f"{base}/uploads.parquet")
+    first.write.parquet(f"{base}/ledger_entries.parquet")
+    assert ingest.incremental_load(spark, str(base), store).count() == 3
+    first.withColumn("loaded_at", F.lit(T0 + dt.timedelta(days=9))).write.mode("append").parquet(
+        f"{base}/ledger_entries.parquet")
+    assert ingest.incremental_load(spark, str(base), store).count() == 3
+
+
 def test_ingest_rerun_commits_a_complete_new_version(spark, small_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     first = ingest.run_ingest(spark, small_dir, store)
