@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import EXPENSE, MONEY, MONEY_SUM, REVENUE
 from ledgerlens.functions import (missing_token, month_key, month_label, month_start,
                                   null_if_missing, parse_amount, parse_date, strip_ws)
+from ledgerlens.operators.ranking import discrete_percentiles
 from ledgerlens.sources.uploads import accepted_uploads
 
 CLEAN_COLUMNS = ("entry_id", "upload_id", "business_id", "line_no", "txn_date",
@@ -178,23 +179,19 @@ def late_restatement_impact(ledger: DataFrame, cutoff) -> DataFrame:
                       | (F.col("expense_at_cutoff") != F.col("expense_final")))
 
 
-def upload_arrival_lag(ledger: DataFrame, late_days: int = 90, accuracy: int = 10_000) -> DataFrame:
+def upload_arrival_lag(ledger: DataFrame, late_days: int = 90) -> DataFrame:
     """How long after its transaction date each business's dated lines arrive.
 
     ``ledger`` is the clean ledger carrying ``loaded_at``.  Per business:
     dated_lines, the median, 90th percentile and largest lag in days, and
-    late_lines arriving more than ``late_days`` after their date.  Quantiles
-    are ``percentile_approx`` summaries merged across tasks (exact below
-    ``accuracy`` lines), so a very large business is never gathered in one task.
+    late_lines arriving more than ``late_days`` after their date.  All figures
+    are exact and come from the number of lines per lag.
     """
     lag = F.datediff(F.to_date(F.col("loaded_at")), F.col("txn_date"))
     dated = ledger.filter(F.col("txn_date").isNotNull()).select("business_id", lag.alias("lag"))
-    return (dated.groupBy("business_id")
-            .agg(F.count(F.lit(1)).alias("dated_lines"),
-                 F.percentile_approx("lag", F.array(F.lit(0.5), F.lit(0.9)), accuracy).alias("_q"),
-                 F.max("lag").alias("max_lag_days"),
-                 F.count_if(F.col("lag") > late_days).alias("late_lines"))
-            .select("business_id", "dated_lines",
-                    F.col("_q")[0].cast("int").alias("median_lag_days"),
-                    F.col("_q")[1].cast("int").alias("p90_lag_days"),
-                    F.col("max_lag_days").cast("int").alias("max_lag_days"), "late_lines"))
+    totals = dated.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("dated_lines"), F.max("lag").alias("max_lag_days"),
+        F.count_if(F.col("lag") > late_days).alias("late_lines"))
+    middle = discrete_percentiles(dated, ["business_id"], "lag", {"median_lag_days": 50, "p90_lag_days": 90})
+    return totals.join(middle, "business_id", "left").select(
+        "business_id", "dated_lines", "median_lag_days", "p90_lag_days", "max_lag_days", "late_lines")

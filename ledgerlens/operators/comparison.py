@@ -1,8 +1,7 @@
 """Industry norms and the comparison of each business against them.
 
-Norms are a handful of rows per industry; they are broadcast after a size
-check (``broadcast_if_small``), so attaching them never shuffles the
-business-sized side.  Peer ranks inside an industry use the split ranking of
+Norms are an ordinary join: Spark broadcasts them while their measured size is
+under its threshold, and shuffles beyond it.  Peer ranks inside an industry use the split ranking of
 ``ledgerlens.operators.ranking``: an industry is a very large group (a few
 industries hold nearly all businesses), so a plain window per industry would
 put each of them in a single task.
@@ -14,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_THRESHOLDS, Thresholds
-from ledgerlens.operators.dimensions import broadcast_if_small
 from ledgerlens.operators.ranking import count_smaller_within_groups, join_null_safe
 from ledgerlens.operators.scoring import expense_ratio_col, profit_margin_col
 
@@ -23,9 +21,8 @@ PROFIT_MARGIN = "Profit Margin"
 
 
 def _norms(norms: DataFrame) -> DataFrame:
-    return broadcast_if_small(norms.select(
-        "industry", F.col("expense_ratio").alias("norm_expense_ratio"),
-        F.col("profit_margin").alias("norm_profit_margin")))
+    return norms.select("industry", F.col("expense_ratio").alias("norm_expense_ratio"),
+                        F.col("profit_margin").alias("norm_profit_margin"))
 
 
 def attach_norms(df: DataFrame, norms: DataFrame, industry_col: str = "industry") -> DataFrame:

@@ -98,3 +98,20 @@ def count_smaller_within_groups(df: DataFrame, group_cols: Sequence[str], value_
     smaller = prefix_sum_within_groups(distinct, group_cols, [F.col(value_col).asc()],
                                        F.col("_cnt"), out_col, num_partitions).drop("_cnt")
     return join_null_safe(df, smaller, keys, "left")
+
+
+def discrete_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                         percents: dict[str, int]) -> DataFrame:
+    """Per group and named percentage, the smallest value that at least so many percent do not exceed.
+
+    Exact at any size: equal values are counted first, so the running totals see
+    one row per distinct value.  Meant for whole days or milliseconds, which take
+    few distinct values.  Nulls are left out.
+    """
+    counted = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*group_cols)
+    summed = (counted.withColumn("_upto", F.sum("_n").over(group.orderBy(value_col)))
+              .withColumn("_all", F.sum("_n").over(group)))
+    return summed.groupBy(*group_cols).agg(*[
+        F.min(F.when(100 * F.col("_upto") >= percent * F.col("_all"), F.col(value_col))).alias(name)
+        for name, percent in percents.items()])

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from ledgerlens.config import (DEFAULT_COMPANY_NAME, DEFAULT_HORIZON, DEFAULT_INDUSTRY,
                                DEFAULT_LANGUAGE, DEFAULT_THRESHOLDS, OFFERED_HORIZONS, Thresholds)
 from ledgerlens.operators.comparison import attach_norms, comparison_rows
-from ledgerlens.operators.dimensions import broadcast_if_small
 from ledgerlens.operators.forecasting import extend_trend
 from ledgerlens.operators.insights import localize
 
 
 def report_request_resolution(requests: DataFrame, norms: DataFrame) -> DataFrame:
     """request_id, business_id, company_name, industry, industry_known, horizon, horizon_valid, language."""
-    known = broadcast_if_small(norms.select(F.col("industry").alias("_known")).distinct())
+    known = norms.select(F.col("industry").alias("_known")).distinct()
     industry = F.coalesce(F.col("industry"), F.lit(DEFAULT_INDUSTRY))
     horizon = F.coalesce(F.col("horizon_months"), F.lit(DEFAULT_HORIZON)).cast("int")
     base = requests.select(

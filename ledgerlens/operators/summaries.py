@@ -21,6 +21,7 @@ from ledgerlens.config import (DEFAULT_THRESHOLDS, EXPENSE, LATEST_MONTHS, MONEY
 from ledgerlens.functions import month_key, month_label, month_start
 from ledgerlens.operators.ranking import rank_within_groups
 from ledgerlens.operators.scoring import expense_pct_col
+from ledgerlens.sinks.tables import workspace_dir
 from ledgerlens.sources.uploads import accepted_uploads
 
 
@@ -85,20 +86,14 @@ def category_trend(ledger: DataFrame) -> DataFrame:
             .agg(F.sum("amount").cast(MONEY_SUM).alias("total")))
 
 
-def category_trend_pivot(trend: DataFrame, categories: Sequence[str] | None = None,
-                         max_categories: int = 1000) -> DataFrame:
-    """Wide form of ``category_trend``: one column per category, empty cells 0.
+def category_trend_pivot(trend: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
+    """Wide form of ``category_trend``: a column ``total_<category>`` per category, empty cells 0.
 
-    Without ``categories`` the distinct categories are found with one small
-    distinct job; more than ``max_categories`` raises, because a table that
-    wide is better read in long form.
+    Without ``categories`` the distinct categories, which become column names,
+    are found with one distinct job.
     """
     if categories is None:
-        found = (trend.select("category").distinct().orderBy("category")
-                 .limit(max_categories + 1).collect())
-        if len(found) > max_categories:
-            raise ValueError(f"more than {max_categories} categories; use the long form")
-        categories = [r["category"] for r in found]
+        categories = [r["category"] for r in trend.select("category").distinct().orderBy("category").collect()]
     categories = list(categories)
     wide = (trend.groupBy("business_id", "month_key")
             .pivot("category", categories)
@@ -107,7 +102,7 @@ def category_trend_pivot(trend: DataFrame, categories: Sequence[str] | None = No
     # position avoids parsing category text (dots, backticks) as column names.
     slots = [f"_c{i}" for i in range(len(categories))]
     wide = wide.toDF("business_id", "month_key", *slots)
-    cols = [F.coalesce(F.col(s), F.lit(0)).cast(MONEY_SUM).alias(c) for s, c in zip(slots, categories)]
+    cols = [F.coalesce(F.col(s), F.lit(0)).cast(MONEY_SUM).alias(f"total_{c}") for s, c in zip(slots, categories)]
     return wide.select("business_id", "month_key", *cols)
 
 
@@ -130,8 +125,8 @@ def portfolio_monthly_totals(monthly: DataFrame) -> DataFrame:
 
 # -- expense heads ----------------------------------------------------------------------
 
-def expense_head_totals(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Unranked business_id, head, total over clean expense rows.
+def _head_lines(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """business_id, head, amount, txn_date of clean expense rows.
 
     The head is the description exactly as stored; lines of an upload whose
     header has no Description column count under the head 'expense'; lines
@@ -141,9 +136,13 @@ def expense_head_totals(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     head = F.when(F.col("has_description"), F.col("description")).otherwise(F.lit(EXPENSE))
     return (ledger.filter(F.col("category") == EXPENSE)
             .join(desc_flag, "upload_id", "left")
-            .select("business_id", head.alias("head"), "amount")
-            .filter(F.col("head").isNotNull())
-            .groupBy("business_id", "head")
+            .select("business_id", head.alias("head"), "amount", "txn_date")
+            .filter(F.col("head").isNotNull()))
+
+
+def expense_head_totals(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Unranked business_id, head, total over clean expense rows."""
+    return (_head_lines(ledger, uploads).groupBy("business_id", "head")
             .agg(F.sum("amount").cast(MONEY_SUM).alias("total")))
 
 
@@ -161,6 +160,22 @@ def expense_heads(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     return rank_within_groups(totals, ["business_id"], _head_order(), "rank")
 
 
+def head_trend(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """business_id, head, month, total, rank: each head's monthly totals and its overall rank.
+
+    Undated lines count towards the rank but have no month.  The monthly totals
+    are checkpointed, so the ledger is read once.
+    """
+    workspace_dir(ledger.sparkSession)
+    monthly = (_head_lines(ledger, uploads)
+               .groupBy("business_id", "head", month_start(F.col("txn_date")).alias("month"))
+               .agg(F.sum("amount").cast(MONEY_SUM).alias("total")).checkpoint())
+    totals = monthly.groupBy("business_id", "head").agg(F.sum("total").cast(MONEY_SUM).alias("total"))
+    ranks = rank_within_groups(totals, ["business_id"], _head_order(), "rank").drop("total")
+    return (monthly.filter(F.col("month").isNotNull()).join(ranks, ["business_id", "head"])
+            .select("business_id", "head", "month", "total", "rank"))
+
+
 def top_expense_heads_from_totals(totals: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("business_id").orderBy(*_head_order())
     return (totals.withColumn("rank", F.row_number().over(w))

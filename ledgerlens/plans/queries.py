@@ -234,6 +234,12 @@ def expense_heads(spark: SparkSession, base_dir: str) -> DataFrame:
     return sm.expense_heads(i.ledger, i.uploads)
 
 
+def head_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly totals of every business's expense heads, to show which costs grow."""
+    i = _in(spark, base_dir)
+    return sm.head_trend(i.ledger, i.uploads)
+
+
 def top_expense_heads(spark: SparkSession, base_dir: str, k: int = TOP_HEADS) -> DataFrame:
     """The ``k`` largest expense heads of every business."""
     i = _in(spark, base_dir)
@@ -257,7 +263,7 @@ def expense_head_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each expense head's share of its business's total expense."""
     i = _in(spark, base_dir)
     ledger = i.ledger
-    return sm.expense_head_shares(sm.expense_heads(ledger, i.uploads), sc.ledger_totals(ledger))
+    return sm.expense_head_shares(sm.expense_head_totals(ledger, i.uploads), sc.ledger_totals(ledger))
 
 
 def portfolio_top_expense_heads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -420,6 +426,11 @@ def model_reply_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.model_reply_status(_in(spark, base_dir).model_replies)
 
 
+def model_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how fast each language model gives a usable answer."""
+    return rep.model_reliability(_in(spark, base_dir).model_replies)
+
+
 def resolve_insights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each business's latest model reply is used or the rule-based narrative takes over."""
     return rep.resolve_insights(_in(spark, base_dir).model_replies)

@@ -142,12 +142,29 @@ def test_pivot_keeps_odd_category_names(spark):
     uploads, entries = tables(spark, {1: [("2025-01-05", "a.b", "1", "x"), ("2025-01-06", "we`ird", "2", "x"),
                                           ("2025-02-06", " ", "3", "x"), ("2025-02-07", "Revenue", "4", "x")]})
     wide = sm.category_trend_pivot(sm.category_trend(cl.clean_ledger(uploads, entries)))
-    assert wide.columns == ["business_id", "month_key", "", "a.b", "revenue", "we`ird"]
+    assert wide.columns == ["business_id", "month_key", "total_", "total_a.b", "total_revenue", "total_we`ird"]
     got = {r["month_key"]: tuple(r)[2:] for r in wide.collect()}
     assert got == {"2025-01": (Decimal("0.00"), Decimal("1.00"), Decimal("0.00"), Decimal("2.00")),
                    "2025-02": (Decimal("3.00"), Decimal("0.00"), Decimal("4.00"), Decimal("0.00"))}
 
 
+def test_pivot_takes_any_number_of_categories(spark):
+    trend = spark.range(1200).selectExpr("1L business_id", "'2025-01' month_key", "concat('c', id) category",
+                                         "cast(id as decimal(28,2)) total")
+    (row,) = sm.category_trend_pivot(trend).collect()
+    assert len(row) == 1202 and row["total_c1199"] == 1199
+
+
+def test_head_trend_by_hand(spark):
+    uploads, entries = tables(spark, {1: [("2025-01-05", "Expense", "10", "rent"), ("2025-01-09", "Expense", "5", "rent"),
+                                          ("2025-02-01", "Expense", "1", "rent"), ("2025-02-01", "Expense", "9", "fuel"),
+                                          ("junk", "Expense", "90", "fuel"), ("2025-02-01", "Revenue", "7", "fuel")]})
+    got = rows(sm.head_trend(cl.clean_ledger(uploads, entries), uploads), "head", "month", "total", "rank",
+               order=("head", "month"))
+    assert got == [("fuel", dt.date(2025, 2, 1), Decimal("9.00"), 1), ("rent", dt.date(2025, 1, 1), Decimal("15.00"), 2),
+                   ("rent", dt.date(2025, 2, 1), Decimal("1.00"), 2)]
+
+
 def test_upload_arrival_lag_by_hand(spark):
     uploads, entries = tables(spark, {1: [("2025-05-01", "Revenue", "1", "a"), ("2025-05-30", "Expense", "1", "b"),
                                           ("2025-01-01", "Expense", "1", "c"), ("junk", "Revenue", "1", "d")]})

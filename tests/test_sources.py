@@ -109,3 +109,11 @@ def test_pdf_pages_joined_in_order(spark):
     assert got[1]["preview"] == (long_page + "second")[:3000]
     assert (got[1]["n_pages"], got[1]["n_text_pages"]) == (3, 2)
     assert (got[2]["text"], got[2]["n_pages"], got[2]["n_text_pages"]) == ("", 1, 0)
+
+
+def test_wide_csv_files_keep_every_named_column(spark, tmp_path):
+    spare = ",".join(f"x{i}" for i in range(70))
+    (tmp_path / "21.csv").write_text(f"{spare},Category,Amount\n{',' * 70}Revenue,5\n{',' * 70}Expense,6,extra\n")
+    got = rows(read_csv_ledgers(spark, str(tmp_path)), "line_no", "category_text", "amount_text", order=("line_no",))
+    assert got == [(2, "Revenue", "5"), (3, "Expense", "6")]
+    assert rows(csv_read_errors(spark, str(tmp_path)), "upload_id", "line_no", "error") == [(21, 3, "extra_fields")]
