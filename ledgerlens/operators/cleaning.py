@@ -51,17 +51,19 @@ def accepted_entries(uploads: DataFrame, entries: DataFrame) -> DataFrame:
     return entries.join(accepted, "upload_id", "left_semi").dropDuplicates(["entry_id"])
 
 
+def typed_cells() -> list[Column]:
+    """txn_date, category, amount, amount_valid and description from a line's raw cells."""
+    amount = parse_amount(null_if_missing(F.col("amount_text")))
+    return [parse_date(null_if_missing(F.col("date_text"))).alias("txn_date"),
+            clean_category(F.col("category_text")).alias("category"),
+            F.coalesce(amount, F.lit(0).cast(MONEY)).alias("amount"),
+            amount.isNotNull().alias("amount_valid"),
+            null_if_missing(F.col("description")).alias("description")]
+
+
 def clean_lines(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Types the raw cells of ledger lines (a narrow projection, no shuffle)."""
-    amount = parse_amount(null_if_missing(F.col("amount_text")))
-    return raw.select(
-        "entry_id", "upload_id", "business_id", "line_no",
-        parse_date(null_if_missing(F.col("date_text"))).alias("txn_date"),
-        clean_category(F.col("category_text")).alias("category"),
-        F.coalesce(amount, F.lit(0).cast(MONEY)).alias("amount"),
-        amount.isNotNull().alias("amount_valid"),
-        null_if_missing(F.col("description")).alias("description"),
-        *extra)
+    return raw.select("entry_id", "upload_id", "business_id", "line_no", *typed_cells(), *extra)
 
 
 def clean_ledger(uploads: DataFrame, entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -9,14 +9,16 @@ one-row-per-business results, so no step gathers a large group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ledgerlens.config import (DEFAULT_COMPANY_NAME, DEFAULT_HORIZON, DEFAULT_INDUSTRY,
-                               DEFAULT_LANGUAGE, DEFAULT_THRESHOLDS, OFFERED_HORIZONS, Thresholds)
+from ledgerlens.config import (DEFAULT_COMPANY_NAME, DEFAULT_HORIZON, DEFAULT_INDUSTRY, DEFAULT_LANGUAGE,
+                               DEFAULT_THRESHOLDS, EXPENSE, MONEY_SUM, OFFERED_HORIZONS, REVENUE, Thresholds)
 from ledgerlens.operators.comparison import attach_norms, comparison_rows
 from ledgerlens.operators.forecasting import extend_trend
 from ledgerlens.operators.insights import localize
+from ledgerlens.operators.scoring import credit_level_col, expense_ratio_col, risk_level_col
 
 
 def report_request_resolution(requests: DataFrame, norms: DataFrame) -> DataFrame:
@@ -60,3 +62,72 @@ def localized_advice(resolution: DataFrame, actions: DataFrame, phrases: DataFra
     rows = req.join(actions, "business_id")
     return localize(rows, phrases, "language", "code", "text").select(
         "request_id", "position", "code", "text")
+
+
+def outdated_requests(requests: DataFrame, ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Requests whose business has other sums and grades now than at the request's time.
+
+    ``ledger`` is the clean ledger carrying ``loaded_at``.  Lines are summed per
+    arrival, and one running sum over arrivals and requests in order of time
+    serves all requests of a business, however many there are.  Requests from
+    before the business's first line are left out.
+    """
+    side = lambda category: F.coalesce(F.sum(F.when(F.col("category") == category, F.col("amount"))),
+                                       F.lit(0)).cast(MONEY_SUM)
+    arrivals = ledger.groupBy("business_id", F.col("loaded_at").alias("at")).agg(
+        side(REVENUE).alias("revenue"), side(EXPENSE).alias("expense"), F.count(F.lit(1)).alias("lines"))
+    asked = requests.filter(F.col("requested_at").isNotNull()).select(
+        "business_id", F.col("requested_at").alias("at"), "request_id")
+    events = arrivals.unionByName(asked, allowMissingColumns=True)
+    business = Window.partitionBy("business_id")
+    # An arrival at the very time of a request is part of what the request saw.
+    so_far = business.orderBy(F.col("at").asc_nulls_last(), F.col("lines").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    total = lambda name, over: F.coalesce(F.sum(name).over(over), F.lit(0)).cast(MONEY_SUM)
+    both = events.select("business_id", "request_id", "lines", F.sum("lines").over(so_far).alias("lines_then"), *[
+        total(name, over).alias(f"{name}_{when}")
+        for when, over in (("then", so_far), ("now", business)) for name in ("revenue", "expense")])
+
+    def grades(when: str) -> list[Column]:
+        revenue, expense = F.col(f"revenue_{when}"), F.col(f"expense_{when}")
+        net, ratio = revenue - expense, expense_ratio_col(revenue, expense)
+        return [revenue, expense, risk_level_col(net, ratio, th).alias(f"risk_{when}"),
+                credit_level_col(net, ratio, th).alias(f"credit_{when}")]
+
+    changed = (F.col("revenue_then") != F.col("revenue_now")) | (F.col("expense_then") != F.col("expense_now"))
+    return (both.filter(F.col("lines").isNull() & (F.col("lines_then") > 0) & changed)
+            .select("request_id", "business_id", *grades("then"), *grades("now")))
+
+
+# Why each product suits, in the languages that have wording of their own.
+PRODUCT_REASONS = {
+    "English": {
+        "overdraft": "It carries the account over days when bills fall due before money comes in.",
+        "invoice_financing": "It pays out bills that customers are slow to settle.",
+        "working_capital_loan": "It pays for stock and wages ahead of the busy season.",
+        "credit_line": "It covers small everyday costs, and only what is drawn costs interest.",
+        "term_loan": "It spreads the price of growing the business over several years.",
+        "equipment_finance": "It buys machines while the cash stays in the business.",
+    },
+    "Hindi": {
+        "overdraft": "पैसा आने से पहले बिल चुकाने हों, तो यह बीच की कमी पूरी करता है।",
+        "invoice_financing": "ग्राहक देर से भुगतान करें, तब भी बिल का पैसा पहले मिल जाता है।",
+        "working_capital_loan": "सीज़न से पहले माल और वेतन का खर्च इससे निकल आता है।",
+        "credit_line": "रोज़ के छोटे खर्च इससे चलते हैं, और ब्याज केवल निकाली गई रकम पर लगता है।",
+        "term_loan": "कारोबार बढ़ाने की लागत कई सालों में बँट जाती है।",
+        "equipment_finance": "नकद पैसा खर्च किए बिना मशीनें खरीदी जा सकती हैं।",
+    },
+}
+
+
+def explained_products(resolution: DataFrame, products: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The recommended products of each request: named in its language, with the reason why each suits.
+
+    Reasons are in English where a language has no wording here.
+    """
+    named = localize(resolution.select("request_id", "business_id", "language").join(products, "business_id"),
+                     phrases, "language", "product", "name")
+    in_language = lambda language: F.create_map(*[F.lit(x) for pair in PRODUCT_REASONS[language].items() for x in pair])
+    reason = F.when(F.col("language") == "Hindi", in_language("Hindi")).otherwise(in_language("English"))
+    return named.select("request_id", "position", "product", "name",
+                        F.element_at(reason, F.col("product")).alias("reason"))

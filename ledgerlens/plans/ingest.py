@@ -15,10 +15,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cleaning import CLEAN_COLUMNS, clean_ledger
+from ledgerlens.operators.cleaning import CLEAN_COLUMNS, clean_ledger, typed_cells
 from ledgerlens.operators.scoring import SCORECARD_COLUMNS, business_scorecard
 from ledgerlens.plans.inputs import LedgerInputs
 from ledgerlens.sinks.tables import TableStore, business_part, workspace_dir
+from ledgerlens.sources.inbox import inbox_lines
 from ledgerlens.sources.uploads import rejected_uploads
 
 CLEAN_LEDGER = "clean_ledger"
@@ -46,9 +47,9 @@ def store_for(spark: SparkSession, base_dir: str) -> TableStore:
 def write_clean_ledger(store: TableStore, ledger: DataFrame, name: str = CLEAN_LEDGER) -> DataFrame:
     """Writes a clean ledger partitioned by business bucket, sorted by business inside files."""
     out = ledger.withColumn("business_part", business_part(BUSINESS_PARTS))
-    store.write(name, out, partition_by=["business_part"], rebalance_by=["business_part"],
-                sort_by=["business_part", "business_id", "entry_id"])
-    return store.read(name).select(*CLEAN_COLUMNS)
+    written = store.write(name, out, partition_by=["business_part"], rebalance_by=["business_part"],
+                          sort_by=["business_part", "business_id", "entry_id"])
+    return written.select(*CLEAN_COLUMNS)
 
 
 def read_clean_ledger(store: TableStore, business_ids: list[int] | None = None) -> DataFrame:
@@ -76,12 +77,20 @@ def run_ingest(spark: SparkSession, base_dir: str, store: TableStore | None = No
     return write_clean_ledger(store, inputs.ledger)
 
 
+def load_inbox(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Clean lines of newly received files, written as a table; rejected files go to another, with their reason."""
+    store = store or store_for(spark, base_dir)
+    read = store.write("inbox_lines", inbox_lines(LedgerInputs(spark, base_dir).inbox_files))
+    store.write("rejected_files", read.filter("reason is not null").select("file_id", "business_id", "reason"))
+    return store.write("inbox_ledger", read.filter("reason is null").select(
+        "file_id", "line_no", "business_id", *typed_cells()))
+
+
 def run_scorecard(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Ingest first, then score the written clean ledger and write the scorecard table."""
     store = store or store_for(spark, base_dir)
     ledger = run_ingest(spark, base_dir, store)
-    store.write(SCORECARD, business_scorecard(ledger).select(*SCORECARD_COLUMNS))
-    return store.read(SCORECARD).select(*SCORECARD_COLUMNS)
+    return store.write(SCORECARD, business_scorecard(ledger).select(*SCORECARD_COLUMNS))
 
 
 def incremental_load(spark: SparkSession, base_dir: str, store: TableStore | None = None,

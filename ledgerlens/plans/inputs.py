@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators.cleaning import clean_ledger
 
 TABLE_NAMES = ("businesses", "uploads", "ledger_entries", "pdf_pages", "model_replies",
-               "report_requests", "industry_norms", "phrases")
+               "report_requests", "industry_norms", "phrases", "inbox_files")
 
 
 @dataclass
@@ -59,6 +59,10 @@ class LedgerInputs:
     def phrases(self) -> DataFrame:
         return self.table("phrases")
 
+    @property
+    def inbox_files(self) -> DataFrame:
+        return self.table("inbox_files")
+
     @cached_property
     def ledger(self) -> DataFrame:
         """The clean ledger, as a lazy plan over the raw tables."""

@@ -23,6 +23,7 @@ from ledgerlens.operators import scoring as sc
 from ledgerlens.operators import summaries as sm
 from ledgerlens.plans import ingest
 from ledgerlens.plans.inputs import LedgerInputs
+from ledgerlens.sources import inbox
 from ledgerlens.sources import pdf_text as pdf
 from ledgerlens.sources import uploads as up
 
@@ -70,6 +71,21 @@ def incremental_ledger_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.incremental_load(spark, base_dir)
 
 
+def csv_read_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Received CSV files that cannot be read, and their records wider than the header."""
+    return inbox.csv_read_errors(_in(spark, base_dir).inbox_files)
+
+
+def xlsx_read_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Received workbooks that cannot be decoded, with the reason."""
+    return inbox.xlsx_read_errors(_in(spark, base_dir).inbox_files)
+
+
+def load_inbox_ledgers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean ledger lines of newly received files; files with a fault are kept aside with their reason."""
+    return ingest.load_inbox(spark, base_dir)
+
+
 def ledger_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusable amounts, dates and categories per accepted upload, so owners can fix their files."""
     i = _in(spark, base_dir)

@@ -20,6 +20,7 @@ from ledgerlens.plans import ingest
 from ledgerlens.plans.inputs import LedgerInputs
 from ledgerlens.sinks import reports as sink
 from ledgerlens.sinks.tables import TableStore, new_version, workspace_dir
+from ledgerlens.sources.pdf_text import extract_pdf_text
 
 
 def health_summary(scorecard: DataFrame, businesses: DataFrame, comparison: DataFrame,
@@ -45,6 +46,7 @@ class ReportParts:
 
     resolution: DataFrame
     scorecard: DataFrame
+    monthly: DataFrame
     latest: DataFrame
     forecast: DataFrame
     benchmarks: DataFrame
@@ -55,20 +57,21 @@ class ReportParts:
 def report_parts(i: LedgerInputs, ledger: DataFrame, store: TableStore) -> ReportParts:
     """Builds every report input from a clean ledger (raw plan or written table).
 
-    The ledger is read once, into the (business, month, category) cube, and
-    the cube and the scorecard are written: every later step starts from
-    those small tables instead of re-reading the ledger in each branch.
+    The ledger is read once, into the (business, month, category) cube.  The
+    cube and every part built from it are written, and later steps start from
+    those small tables instead of computing them again.
     """
     cube = store.write("ledger_cube", sm.ledger_cube(ledger))
     scorecard = store.write("scorecard", sc.scorecard_from_totals(sm.totals_from_cube(cube)))
-    resolution = req.report_request_resolution(i.report_requests, i.norms)
-    latest = sm.latest_months(sm.monthly_from_cube(cube))
+    resolution = store.write("request_resolution", req.report_request_resolution(i.report_requests, i.norms))
+    monthly = store.write("monthly_summary", sm.monthly_from_cube(cube))
+    latest = store.write("latest_months", sm.latest_months(monthly))
     sums = fc.trend_sums(fc.month_index(fc.history_from_cube(cube)))
-    forecast = req.requested_forecasts(resolution, sums)
-    benchmarks = req.requested_benchmarks(resolution, scorecard, i.norms)
-    insights = request_insights(resolution, scorecard, i.model_replies, i.phrases)
+    forecast = store.write("requested_forecasts", req.requested_forecasts(resolution, sums))
+    benchmarks = store.write("requested_benchmarks", req.requested_benchmarks(resolution, scorecard, i.norms))
+    insights = store.write("request_insights", request_insights(resolution, scorecard, i.model_replies, i.phrases))
     reports = rpt.report_text(resolution, scorecard, latest, forecast, benchmarks, insights, i.phrases)
-    return ReportParts(resolution, scorecard, latest, forecast, benchmarks, insights, reports)
+    return ReportParts(resolution, scorecard, monthly, latest, forecast, benchmarks, insights, reports)
 
 
 def request_insights(resolution: DataFrame, scorecard: DataFrame, replies: DataFrame,
@@ -135,24 +138,54 @@ def write_pdf_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.write_pdf_reports(reports, rpt.report_pages(reports), _output_dir(spark, base_dir, "pdf"))
 
 
+def pdf_report_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one PDF per report request; return the pages of each written file and the lines it should hold."""
+    i = LedgerInputs(spark, base_dir)
+    store = ingest.store_for(spark, base_dir)
+    parts = report_parts(i, i.ledger, store)
+    reports = store.write("report_text", parts.reports)
+    written = sink.write_pdf_reports(reports, rpt.report_pages(reports), _output_dir(spark, base_dir, "pdf"))
+    counts = rpt.line_counts(reports, parts.resolution, parts.scorecard, parts.latest, parts.forecast)
+    return (written.select("request_id", sink.pages_in(F.col("pdf")).alias("pages")).join(counts, "request_id")
+            .select("request_id", "pages", "lines", "core_lines", "cut_lines"))
+
+
+def reissue_outdated_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write anew the text reports whose figures changed after their request; return old and new figures."""
+    i = LedgerInputs(spark, base_dir)
+    store = ingest.store_for(spark, base_dir)
+    ledger = store.write("dated_ledger", i.ledger_with("loaded_at"))
+    outdated = store.write("outdated_reports", req.outdated_requests(i.report_requests, ledger))
+    reports = report_parts(i, ledger, store).reports.join(outdated.select("request_id"), "request_id", "left_semi")
+    sink.write_text_reports(reports, _output_dir(spark, base_dir, "reissued"))
+    return outdated
+
+
+def explained_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two finance products per report request, in its language, each with the reason why it suits."""
+    i = LedgerInputs(spark, base_dir)
+    resolution = req.report_request_resolution(i.report_requests, i.norms)
+    return req.explained_products(resolution, ins.product_recommendations(sc.business_scorecard(i.ledger)), i.phrases)
+
+
 def business_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job, from uploads to a written report per request.
 
     Ingests once (clean ledger and quarantine written), then builds every
     downstream table from the written clean ledger instead of re-cleaning the
-    raw lines, stores each intermediate table, and writes text and PDF
-    reports.  Returns the stored report texts.
+    raw lines, stores each of them with the text of uploaded statements and the
+    advice, and writes text and PDF reports.  Returns the stored report texts.
     """
     i = LedgerInputs(spark, base_dir)
     store: TableStore = ingest.store_for(spark, base_dir)
     ledger = ingest.run_ingest(spark, base_dir, store)
+    store.write("pdf_text", extract_pdf_text(i.uploads, i.pdf_pages))
     parts = report_parts(i, ledger, store)
-    store.write("monthly_summary", sm.monthly_summary(ledger))
-    store.write("request_resolution", parts.resolution)
-    store.write("requested_forecasts", parts.forecast)
-    store.write("requested_benchmarks", parts.benchmarks)
-    store.write("request_insights", parts.insights)
     store.write("expense_heads", sm.expense_heads(ledger, i.uploads))
+    store.write("advice", req.localized_advice(
+        parts.resolution, ins.action_recommendations(parts.scorecard), i.phrases))
+    store.write("products", req.explained_products(
+        parts.resolution, ins.product_recommendations(parts.scorecard), i.phrases))
     reports = store.write("report_text", parts.reports)
     sink.write_text_reports(reports, _output_dir(spark, base_dir, "text"))
     sink.write_pdf_reports(reports, rpt.report_pages(reports), _output_dir(spark, base_dir, "pdf"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.reports import CHARS_PER_LINE, safe_file_stem
@@ -69,6 +69,11 @@ def render_pdf(pages: list[list[str]]) -> bytes:
     return bytes(out)
 
 
+def pages_in(pdf: Column) -> Column:
+    """How many pages a document of ``render_pdf`` has, counted in its bytes."""
+    return F.regexp_count(F.decode(pdf, "ISO-8859-1"), F.lit("\n<< /Type /Page /Parent ")).cast("int")
+
+
 PDF_SCHEMA = "key bigint, n_pages int, pdf binary"
 
 

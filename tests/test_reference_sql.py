@@ -12,6 +12,7 @@ from ledgerlens.streaming import jobs as st
 
 JOBS = {name: getattr(q, name) for name in available() if hasattr(q, name)}
 JOBS["business_health_summary"] = rp.business_health_summary
+JOBS["reissue_outdated_reports"] = rp.reissue_outdated_reports
 STREAMS = {"ledger_stream_ingest": (st.ledger_stream_ingest, "ingest_ledger_uploads"),
            "streaming_monthly_summary": (st.streaming_monthly_summary, "monthly_summary"),
            "streaming_scorecard": (st.streaming_scorecard, "business_scorecard")}

@@ -14,6 +14,8 @@ from ledgerlens.operators import reports as rpt
 from ledgerlens.operators import requests as req
 from ledgerlens.operators import scoring as sc
 from ledgerlens.operators import summaries as sm
+from ledgerlens.plans import reports as rp
+from ledgerlens.plans.ingest import store_for
 from ledgerlens.sinks import reports as sink
 from ledgers import SAMPLE_ROWS, rows, tables
 
@@ -120,3 +122,43 @@ def test_pdf_round_trip_matches_pages(spark, tmp_path):
     for page, _, line in rows(pages, "page", "line_no", "text", order=("page", "line_no")):
         expected.setdefault(page, []).append(line.encode("latin-1", errors="replace").decode("latin-1"))
     assert _pdf_pages_text(bytes(doc["pdf"])) == [expected[p] for p in sorted(expected)]
+
+
+def test_whole_job_stores_every_table_and_one_report_per_request(spark, small_dir):
+    reports = rp.business_health_report(spark, small_dir)
+    store = store_for(spark, small_dir)
+    for name in ("clean_ledger", "rejected_uploads", "pdf_text", "scorecard", "monthly_summary", "latest_months",
+                 "expense_heads", "requested_forecasts", "requested_benchmarks", "request_insights", "advice", "products"):
+        assert store.read(name).count() > 0, name
+    scored = store.read("request_resolution").join(store.read("scorecard"), "business_id")
+    assert reports.count() == scored.count()
+    one = reports.orderBy("request_id").first()
+    grades = store.read("scorecard").filter(F.col("business_id") == one["business_id"]).first()
+    lines = one["text"].split("\n")
+    assert lines[1] == f"Prepared for {one['company_name']}"
+    assert f"Lending risk: {grades['risk_level']}" in lines and f"Credit standing: {grades['credit_level']}" in lines
+
+
+def test_written_pdfs_hold_all_lines(spark, small_dir):
+    got = rp.pdf_report_pages(spark, small_dir).collect()
+    assert got and all(r["pages"] == -(-r["lines"] // 53) for r in got)
+    assert all(r["core_lines"] <= r["lines"] and r["cut_lines"] <= r["lines"] for r in got)
+
+
+def test_each_request_gets_two_named_products_with_a_reason(spark, small_dir):
+    got = rp.explained_products(spark, small_dir).collect()
+    assert {r["position"] for r in got} == {1, 2} and all(r["name"] and r["reason"] for r in got)
+    assert len({(r["request_id"], r["position"]) for r in got}) == len(got)
+
+
+def test_outdated_requests_see_only_lines_of_their_time(spark):
+    at = lambda day: dt.datetime(2026, 1, day)
+    ledger = spark.createDataFrame(
+        [(7, at(1), "revenue", 100), (7, at(3), "expense", 95), (7, at(3), "tax", 5), (8, at(1), "tax", 1)],
+        "business_id bigint, loaded_at timestamp_ntz, category string, amount int")
+    requests = spark.createDataFrame(
+        [(1, 7, at(1), None), (2, 7, at(3), None), (3, 7, dt.datetime(2025, 1, 1), None), (4, 8, at(9), None), (5, 7, at(2), None)],
+        "request_id bigint, business_id bigint, requested_at timestamp_ntz, language string")
+    got = rows(req.outdated_requests(requests, ledger), "request_id", "revenue_then", "expense_then", "risk_then",
+               "credit_then", "revenue_now", "expense_now", "risk_now", "credit_now", order=("request_id",))
+    assert got == [(n, 100, 0, "Low Risk", "Good", 100, 95, "High Risk", "Fair") for n in (1, 5)]

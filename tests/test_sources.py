@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import zipfile
 
@@ -117,3 +118,13 @@ def test_wide_csv_files_keep_every_named_column(spark, tmp_path):
     got = rows(read_csv_ledgers(spark, str(tmp_path)), "line_no", "category_text", "amount_text", order=("line_no",))
     assert got == [(2, "Revenue", "5"), (3, "Expense", "6")]
     assert rows(csv_read_errors(spark, str(tmp_path)), "upload_id", "line_no", "error") == [(21, 3, "extra_fields")]
+
+
+def test_csv_archive_that_breaks_midway_keeps_its_lines_and_is_reported(spark, tmp_path):
+    lines = "".join(f"Revenue,{i}.{i * 7919 % 1000}\n" for i in range(400_000))
+    whole = gzip.compress(f"Category,Amount\n{lines}".encode())
+    (tmp_path / "31.csv.gz").write_bytes(whole)
+    (tmp_path / "32.csv.gz").write_bytes(whole[:len(whole) // 2])
+    read = dict(rows(read_csv_ledgers(spark, str(tmp_path)).groupBy("upload_id").count(), "upload_id", "count"))
+    assert read[31] == 400_000 and 0 < read[32] < 400_000
+    assert rows(csv_read_errors(spark, str(tmp_path)), "upload_id", "line_no", "error") == [(32, None, "cut_short")]
