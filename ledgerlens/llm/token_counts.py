@@ -36,6 +36,9 @@ from ledgerlens.llm.workers import kept
 
 # How byte-level BPE vocabularies split text into pieces before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACE = regex.compile(r"\s")
+# Single spaces without other white space beside them; white-space pieces can reach over all others.
+WORD_ENDS = regex.compile(r"(?<=\S) (?=\S)")
 LIMIT = 512
 REMEMBERED = 700_000
 SCHEMA = "id bigint, n_bytes bigint, n_tokens bigint, fit_chars bigint, steps binary"
@@ -54,10 +57,10 @@ def byte_symbols() -> dict[str, int]:
 class Remembered(dict):
     """Results of a function by argument; starts again when it holds too many."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], bytes | None]):
         self.make = make
 
-    def __missing__(self, key: str) -> bytes:
+    def __missing__(self, key: str) -> bytes | None:
         if len(self) > REMEMBERED:
             self.clear()
         value = self[key] = self.make(key)
@@ -81,8 +84,10 @@ class PrefixCounter:
         self.pieces = regex.compile(PIECES)
         self.survives: dict[tuple[bytes, bytes], bool] = {}
         self.prefixes: dict[bytes, tuple[int, bytes]] = {b"": (0, b"")}
-        self.first_words = Remembered(self.steps)
-        self.words = Remembered(lambda word: self.steps(" " + word))
+        # None for words with white space beside the space that cuts them off.
+        self.first_words = Remembered(lambda word: None if SPACE.match(word[-1:]) else self.steps(word))
+        self.words = Remembered(
+            lambda word: None if not word or SPACE.match(word) or SPACE.match(word[-1]) else self.steps(" " + word))
 
     def merge(self, data: bytes) -> list[bytes]:
         """Plain byte-pair merging: join the pair of lowest rank until none is left."""
@@ -151,16 +156,19 @@ class PrefixCounter:
     def text_steps(self, text: str) -> bytes:
         """Changes of the count for a whole text, reusing those of words seen before.
 
-        Pieces never reach over a single space, except that it begins the next
-        one; only runs of spaces need the text as a whole.
+        Pieces never reach over a space between two characters that are no white
+        space, except that it begins the next one.
         """
         if self.split_special and any(s in text for s in self.special):
             parts = self.split_special.split(text)
             return b"".join(self.special_steps(p) if i % 2 else self.text_steps(p) for i, p in enumerate(parts))
         first, *rest = text.split(" ")
-        if "" in rest:
-            return self.steps(text)
-        return self.first_words[first] + b"".join(map(self.words.__getitem__, rest))
+        counted = [self.first_words[first], *map(self.words.__getitem__, rest)]
+        if None in counted:
+            first, *rest = WORD_ENDS.split(text)
+            counted = [self.steps(first),
+                       *(self.steps(" " + word) if SPACE.search(word) else self.words[word] for word in rest)]
+        return b"".join(counted)
 
     def special_steps(self, token: str) -> bytes:
         inside = np.frombuffer(self.steps(token), dtype=np.int8)[:-1]

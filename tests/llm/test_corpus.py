@@ -88,6 +88,15 @@ def test_token_counts_and_files_match_the_tokenizers(documents, tokenizer):
     assert sorted(map(tuple, token_files.read_documents(stored).collect())) == expected
 
 
+def test_white_space_runs_of_several_kinds_count_as_the_tokenizer_does(documents, tokenizer):
+    counting = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    texts = ["Home \xa0 \xa0 About \xa0 \xa0 Contact", " \xa0 a", "a \xa0 ", "a\n b \t c  d", "a \x1c b \u2003 's"]
+    texts += ["".join(rng.choice(["a", "Home", "'s", "1", " ", " ", "\xa0", "\n", "\u2003", "<|endoftext|>"]) for _ in range(40))
+              for _ in range(200)]
+    counted = token_counts.count_tokens(documents([(i, t, "a") for i, t in enumerate(texts)]), tokenizer("byte_bpe_50k.json"))
+    assert {r.doc_id: r.n_tokens for r in counted.collect()} == {i: len(counting.encode(t).ids) for i, t in enumerate(texts)}
+
+
 def test_mix_reaches_targets_without_a_third_copy(documents):
     rows = source_mix.mix_sources(documents(ODD), block_words=50).collect()
     assert len(rows) == len(ODD) and all(r.taken <= 2 * r.size for r in rows)
