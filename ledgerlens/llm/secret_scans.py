@@ -3,7 +3,8 @@
 Three kinds of span are always reported: assignments of a password or token,
 cloud access key ids, and long hexadecimal strings.  Other long mixed-case
 strings with digits look like keys too, but many are examples that every manual
-repeats.  So each candidate's hash is counted over the whole corpus by distinct
+repeats, and others are slugs, file names or product names.  Keys change between
+small letters, capitals and digits far more often than names do.  And each candidate's hash is counted over the whole corpus by distinct
 repositories and owners: one that few owners hold is reported as ``live``, one
 that many hold is an example.
 
@@ -37,6 +38,9 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 LEAST_VALUE = 6
 MOST_OWNERS = 2
+# Changes of character class within a word, except before a capitalised one.
+CHANGES = r"(?<=[a-z])(?=[0-9]|[A-Z](?![a-z]{2}))|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z])(?=[0-9])"
+CHARS_PER_CHANGE = 8
 REDACTED = "[secret]"
 
 
@@ -48,6 +52,13 @@ def _matches(text: Column, kind: int, pattern: str) -> Column:
         F.lit(kind).alias("kind"), i.alias("nth"), F.length(x["before"]).alias("gap"), x["body"].alias("body"))))
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether a long string has the mixture of a key; each separator makes up for one change, as in model numbers."""
+    changes = F.regexp_count(value, F.lit(CHANGES)) - F.regexp_count(value, F.lit("[^A-Za-z0-9=]"))
+    return (value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
+            & (changes * CHARS_PER_CHANGE >= F.length(value)))
+
+
 def _candidates(text: Column) -> Column:
     """All matches of all patterns; the text after the last match has no body and is left out."""
     nothing = F.array().cast("array<struct<kind:int,nth:int,gap:int,body:string>>")
@@ -80,8 +91,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
               .withColumn("end", end).withColumn("start", F.col("end") - F.length("body"))
               .withColumn("value", value)
               .filter((F.col("kind") != 0) | (F.length("value") >= LEAST_VALUE))
-              .filter((F.col("kind") != 3) | (F.col("value").rlike("[0-9]") & F.col("value").rlike("[a-z]")
-                                              & F.col("value").rlike("[A-Z]")))
+              .filter((F.col("kind") != 3) | _looks_random(F.col("value")))
               .withColumn("value_hash", F.xxhash64("value")))
     # A mixed string inside a span that is reported anyway adds nothing.
     up_to = Window.partitionBy(*text_key).orderBy("start", "kind")

@@ -115,6 +115,15 @@ def test_secret_positions_match_plain_matching(documents):
     assert clean[4] == "[secret] [secret] [secret]" and clean[2] is None and clean[3] == ""
 
 
+def test_slugs_and_file_names_are_no_secrets(documents):
+    names = ["How-to-Visit-Paris-in-3-Days", "IMG_20150312_WA0004-Screenshot1", "HP-LaserJet-Pro-M404dn-W1A53A-Printer",
+             "getElementByIdAndClassName2", "S01E05-720p-HDTV-x264-DIMENSION"]
+    rows = [(i, f"see {name} here", "a") for i, name in enumerate(names)]
+    rows.append((9, "see aB3dE5fG7hI9jK1lM3nO5pQ7 here", "a"))  # made up for the test
+    clean = {r.doc_id: r.text for r in secret_scans.redact_secrets(documents(rows)).collect()}
+    assert clean == {i: text for i, text, _ in rows[:-1]} | {9: "see [secret] here"}
+
+
 def test_best_boundaries_beat_every_other_choice():
     for _ in range(30):
         lengths, buckets = rng.sample(range(1, 40), 8), rng.randint(1, 5)
