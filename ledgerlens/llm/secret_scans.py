@@ -33,9 +33,13 @@ PATTERNS = {
     "assign": ASSIGN,
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "live": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}",
+    # Base64 keys can hold slashes; leading words of a path do not belong to a key.
+    "live": r"(?:(?<![A-Za-z0-9_+/-])|(?<=[a-z]{3}/))(?!/*[a-z]{3,}/)[A-Za-z0-9+/]{24,}+(?![_-])={0,2}",
+    # The alphabet of keys for URLs, also within paths; reported as live.
+    "part": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}",
 }
 KINDS = tuple(PATTERNS)
+LIVE, PART = KINDS.index("live"), KINDS.index("part")
 LEAST_VALUE = 6
 MOST_OWNERS = 2
 # Changes of character class within a word, except before a capitalised one.
@@ -91,19 +95,21 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
               .withColumn("end", end).withColumn("start", F.col("end") - F.length("body"))
               .withColumn("value", value)
               .filter((F.col("kind") != 0) | (F.length("value") >= LEAST_VALUE))
-              .filter((F.col("kind") != 3) | _looks_random(F.col("value")))
+              .filter((F.col("kind") < LIVE) | _looks_random(F.col("value")))
               .withColumn("value_hash", F.xxhash64("value")))
     # A mixed string inside a span that is reported anyway adds nothing.
     up_to = Window.partitionBy(*text_key).orderBy("start", "kind")
-    always_end = F.max(F.when(F.col("kind") != 3, F.col("end"))).over(up_to)
-    next_start = F.min(F.when(F.col("kind") != 3, F.col("start"))).over(
+    always_end = F.max(F.when(F.col("kind") < LIVE, F.col("end"))).over(up_to)
+    next_start = F.min(F.when(F.col("kind") < LIVE, F.col("start"))).over(
         up_to.rowsBetween(0, Window.unboundedFollowing))
     lone = (placed.withColumn("covered", F.coalesce(always_end > F.col("start"), F.lit(False))
                               | F.coalesce(next_start < F.col("end"), F.lit(False)))
-            .filter((F.col("kind") != 3) | ~F.col("covered")))
-    told = lone.join(owned, "value_hash").filter((F.col("kind") != 3) | (F.col("owners") <= most_owners))
-    span = F.struct(F.col("start").cast("long").alias("start"), "kind", F.col("end").cast("long").alias("end"),
-                    "owners", "repositories")
+            .filter((F.col("kind") < LIVE) | ~F.col("covered"))
+            .withColumn("live_end", F.max(F.when(F.col("kind") == LIVE, F.col("end"))).over(up_to))
+            .filter((F.col("kind") != PART) | F.coalesce(F.col("live_end") <= F.col("start"), F.lit(True))))
+    told = lone.join(owned, "value_hash").filter((F.col("kind") < LIVE) | (F.col("owners") <= most_owners))
+    span = F.struct(F.col("start").cast("long").alias("start"), F.least("kind", F.lit(LIVE)).alias("kind"),
+                    F.col("end").cast("long").alias("end"), "owners", "repositories")
     return told.groupBy(*text_key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 

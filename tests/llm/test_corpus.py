@@ -124,6 +124,22 @@ def test_slugs_and_file_names_are_no_secrets(documents):
     assert clean == {i: text for i, text, _ in rows[:-1]} | {9: "see [secret] here"}
 
 
+def test_base64_keys_are_replaced_as_a_whole(documents):
+    # All keys are made up for the test.
+    draw = random.Random(3)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    rows = [(i, f"key {''.join(draw.choices(alphabet, k=40))} end", "a") for i in range(300)]
+    rows += [(300, "aws_secret_access_key = wJalrXUtnFEMI/K7MDENG/bPxRfiCYzQ3hT8LmNp", "a"),
+             (301, "https://example.com/services/T00/aB3dE5fG7hI9jK1lM3nO5pQ8", "a"),
+             (302, "https://example.com/en/v2/Some-Guide-For-All/How-To-Get-There/And-Come-Back/aB3dE5fG7hI9jK1lM3nO5pQ9", "a"),
+             (303, "https://example.com/2015/03/How-To-Make-Bread/Part1/At-Home", "a")]
+    clean = {r.doc_id: r.text for r in secret_scans.redact_secrets(documents(rows)).collect()}
+    assert sum(clean[i] == "key [secret] end" for i in range(300)) >= 297
+    assert [clean[i] for i in range(300, 304)] == [
+        "aws_secret_access_key = [secret]", "https://example.com/services/[secret]",
+        "https://example.com/en/v2/Some-Guide-For-All/How-To-Get-There/And-Come-Back/[secret]", rows[303][1]]
+
+
 def test_best_boundaries_beat_every_other_choice():
     for _ in range(30):
         lengths, buckets = rng.sample(range(1, 40), 8), rng.randint(1, 5)
