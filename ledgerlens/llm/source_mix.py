@@ -72,10 +72,12 @@ def schedule(targets: DataFrame) -> DataFrame:
     """The slots: source number ``n``, ``slot`` (place in the mix) and ``turn`` (rank within the source).
 
     Points and sources meet in an equi-join on cells of [0, 1): a source with a
-    large share covers many cells, so its slots are spread over many keys.
+    large share covers many cells, so its slots are spread over many keys.  A small
+    source can be hit less often than its target needs; the turns it lacks are added
+    where even spacing puts them.
     """
     size = targets.agg(F.coalesce(F.sum("slots"), F.lit(0.0)), F.count(F.lit(1))).first()
-    # A few slots more than asked for, so that every source reaches its target despite rounding.
+    # A few slots more than asked for, so that few turns are lacking.
     n_slots, cells = int(size[0] * 1.01) + 4 * size[1] + 16, max(1, CELLS_PER_SOURCE * size[1])
     points = (targets.sparkSession.range(n_slots if size[0] else 0).withColumnRenamed("id", "slot")
               .withColumn("u", (F.col("slot") % MODULUS) * GOLDEN % MODULUS / F.lit(float(MODULUS)))
@@ -84,7 +86,14 @@ def schedule(targets: DataFrame) -> DataFrame:
              .select("n", "low", "high", F.explode(F.sequence(
                  F.greatest(F.lit(0), F.floor(F.col("low") * cells)), F.floor(F.col("high") * cells))).alias("cell")))
     hit = points.join(spans, "cell").filter("u >= low and u < high").select("n", "slot")
-    return rank_within_groups(hit, ["n"], [F.col("slot")], "turn").withColumn("turn", F.col("turn") - 1)
+    ranked = rank_within_groups(hit, ["n"], [F.col("slot")], "turn").withColumn("turn", F.col("turn") - 1)
+    had, needed = F.coalesce("had", F.lit(0)), F.ceil("slots")
+    lacking = (targets.join(ranked.groupBy("n").agg(F.count(F.lit(1)).alias("had")), "n", "left")
+               .filter(had < needed)
+               .select("n", F.explode(F.sequence(had, needed - 1)).alias("turn"), "slots")
+               .select("n", F.floor((F.col("turn") + 0.5) / F.ceil("slots") * F.lit(float(size[0]))).alias("slot"),
+                       F.col("turn").cast("int").alias("turn")))
+    return ranked.unionByName(lacking)
 
 
 def _block_start(block: Column) -> Column:

@@ -104,6 +104,15 @@ def test_mix_reaches_targets_without_a_third_copy(documents):
     assert all(abs(target - taken) <= 1 for target, taken in by_source.values())
 
 
+def test_small_sources_reach_their_targets_beside_a_huge_one(documents):
+    rows = [(i, "w " * 1000, "m") for i in range(60)] + [(100 + i, "w " * 5, f"{'az'[i % 2]}{i}") for i in range(30)]
+    mixed = source_mix.mix_sources(documents(rows), block_words=10).collect()
+    taken = Counter()
+    for r in mixed:
+        taken[r.source, r.target] += r.taken
+    assert len(taken) == 31 and all(abs(target - words) <= 1 for (_, target), words in taken.items())
+
+
 def test_secret_positions_match_plain_matching(documents):
     rows = [(1, 'token = "abcdef12" 😀 TOKEN: abc, secret: token=abcdefgh', "a"), (2, None, "a"), (3, "", "b"),
             (4, "AKIA" + "A1" * 10 + " " + "0f" * 12 + " password=" + "ab" * 14, "b")]
