@@ -79,9 +79,9 @@ def prefix_sum_within_groups(df: DataFrame, group_cols: Sequence[str], order: Se
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                        rank_col: str, num_partitions: int | None = None) -> DataFrame:
-    """Adds ``rank_col`` = 1, 2, ... in ``order`` within each group (row_number)."""
+    """Adds ``rank_col`` (bigint) = 1, 2, ... in ``order`` within each group, as row_number does."""
     out = prefix_sum_within_groups(df, group_cols, order, F.lit(1), "_n", num_partitions)
-    return out.withColumn(rank_col, (F.col("_n") + 1).cast("int")).drop("_n")
+    return out.withColumn(rank_col, F.col("_n") + 1).drop("_n")
 
 
 def count_smaller_within_groups(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -157,7 +157,11 @@ def expense_heads(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     which checkpoints the aggregated heads once when this is called.
     """
     totals = expense_head_totals(ledger, uploads)
-    return rank_within_groups(totals, ["business_id"], _head_order(), "rank")
+    return _ranked(totals)
+
+
+def _ranked(totals: DataFrame) -> DataFrame:
+    return rank_within_groups(totals, ["business_id"], _head_order(), "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def head_trend(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -171,7 +175,7 @@ def head_trend(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
                .groupBy("business_id", "head", month_start(F.col("txn_date")).alias("month"))
                .agg(F.sum("amount").cast(MONEY_SUM).alias("total")).checkpoint())
     totals = monthly.groupBy("business_id", "head").agg(F.sum("total").cast(MONEY_SUM).alias("total"))
-    ranks = rank_within_groups(totals, ["business_id"], _head_order(), "rank").drop("total")
+    ranks = _ranked(totals).drop("total")
     return (monthly.filter(F.col("month").isNotNull()).join(ranks, ["business_id", "head"])
             .select("business_id", "head", "month", "total", "rank"))
 

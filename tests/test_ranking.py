@@ -7,7 +7,8 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.operators.ranking import count_smaller_within_groups, rank_within_groups
+from ledgerlens.operators.ranking import (count_smaller_within_groups, prefix_sum_within_groups,
+                                          rank_within_groups)
 
 
 def _data(spark):
@@ -41,3 +42,10 @@ def test_count_smaller_matches_rank(spark):
     got = sorted(((r["g"], r["head"], r["smaller"]) for r in split.collect()), key=_key)
     want = sorted(((r["g"], r["head"], r["smaller"]) for r in plain.collect()), key=_key)
     assert got == want
+
+
+def test_positions_may_exceed_the_int_range(spark):
+    df = spark.range(12).select((F.col("id") % 2).alias("g"), "id", F.lit(2**31).alias("w"))
+    got = prefix_sum_within_groups(df, ["g"], [F.col("id")], F.col("w"), "before", num_partitions=4)
+    assert {(r.id, r.before) for r in got.collect()} == {(i, i // 2 * 2**31) for i in range(12)}
+    assert dict(rank_within_groups(df, ["g"], [F.col("id")], "rank").dtypes)["rank"] == "bigint"
