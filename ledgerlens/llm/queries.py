@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.length_buckets import pack
+from ledgerlens.llm.license_notices import PHRASES, find_notices
 from ledgerlens.llm.ngram_join import similar_documents
 from ledgerlens.llm.quality_rules import score_quality
 from ledgerlens.llm.secret_scans import KINDS, find_secrets, listed, with_spans
@@ -100,3 +101,17 @@ def linked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return similar_documents(_documents(spark, base_dir), length=4, percent=85).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licenses that each document names, and where; ``score`` is the share of characters right in the best place."""
+    places = F.col("places")
+    phrases = F.filter(places, lambda x: x["notice"].isin([p.text for p in PHRASES]))
+    starts = F.transform(phrases, lambda x: x["first_word"])
+    labels = lambda some: F.array_join(F.array_sort(F.array_distinct(F.transform(some, lambda x: x["label"]))), ",")
+    right = F.transform(places, lambda x: 1 - x["errors"] / F.length(x["notice"]))
+    spans = F.transform(places, lambda x: F.concat_ws(":", x["label"], x["start"], x["end"]))
+    return find_notices(_documents(spark, base_dir)).select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(places).alias("labels"),
+        F.coalesce(F.array_max(right), F.lit(0.0)).alias("score"), F.array_join(spans, ",").alias("spans"))
