@@ -28,20 +28,17 @@ WORKSPACE_NAME = "ledgerlens"
 def workspace_dir(spark: SparkSession) -> str:
     """The shared folder for this library's tables and stream checkpoints.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local session without that
-    setting gets a fresh private temporary folder (which then also becomes its
-    checkpoint folder); on a cluster the setting is required.
+    Taken from ``spark.checkpoint.dir``, or else from the session's checkpoint
+    folder.  Only a local session without either gets a fresh private temporary
+    folder as its checkpoint folder; on a cluster one of them is required.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        base = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
+    if not base and not sc.getCheckpointDir() and not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
-    return base.rstrip("/") + "/" + WORKSPACE_NAME
+        sc.setCheckpointDir(base or tempfile.mkdtemp(prefix="ledgerlens-"))
+    return (base or sc.getCheckpointDir()).rstrip("/") + "/" + WORKSPACE_NAME
 
 
 def new_version() -> str:
