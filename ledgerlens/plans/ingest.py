@@ -19,7 +19,7 @@ from ledgerlens.operators.cleaning import CLEAN_COLUMNS, clean_ledger, typed_cel
 from ledgerlens.operators.scoring import SCORECARD_COLUMNS, business_scorecard
 from ledgerlens.plans.inputs import LedgerInputs
 from ledgerlens.sinks.tables import TableStore, business_part, workspace_dir
-from ledgerlens.sources.inbox import inbox_lines
+from ledgerlens.sources.inbox import csv_cells, ledger_cells, rejected_files, sheet_cells
 from ledgerlens.sources.uploads import rejected_uploads
 
 CLEAN_LEDGER = "clean_ledger"
@@ -80,9 +80,10 @@ def run_ingest(spark: SparkSession, base_dir: str, store: TableStore | None = No
 def load_inbox(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean lines of newly received files, written as a table; rejected files go to another, with their reason."""
     store = store or store_for(spark, base_dir)
-    read = store.write("inbox_lines", inbox_lines(LedgerInputs(spark, base_dir).inbox_files))
-    store.write("rejected_files", read.filter("reason is not null").select("file_id", "business_id", "reason"))
-    return store.write("inbox_ledger", read.filter("reason is null").select(
+    files = LedgerInputs(spark, base_dir).inbox_files
+    csv, sheets = store.write("inbox_csv", csv_cells(files)), store.write("inbox_sheets", sheet_cells(files))
+    rejected = store.write("rejected_files", rejected_files(csv, sheets))
+    return store.write("inbox_ledger", ledger_cells(csv.unionByName(sheets), rejected).select(
         "file_id", "line_no", "business_id", *typed_cells()))
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from ledgerlens.plans.ingest import load_inbox
 from ledgerlens.sinks.tables import TableStore
-from ledgerlens.sources.inbox import csv_problems, csv_read_errors, csv_records, xlsx_read_errors
+from ledgerlens.sources.inbox import csv_cells, csv_read_errors, xlsx_read_errors
 from ledgerlens.sources.xlsx_ledgers import workbook_rows
 from ledgers import rows
 
@@ -48,17 +48,26 @@ BOOK = workbook(HEADER + '<row><c t="s"><v>0</v></c><c><v>1193.0999999999999</v>
                 + '<row><c s="0"/></row><row r="9"><c r="B9"><v>5</v></c></row>')
 
 
-def test_random_records_read_back_as_written():
+FILES = "file_id bigint, business_id bigint, file_name string, content binary"
+
+
+@pytest.mark.parametrize("lines_a_block", [1, 3, 10_000])
+def test_random_records_read_back_as_written(spark, lines_a_block):
     rng = random.Random(3)
     pieces = ["a", " ", ",", '"', "\n", "\r\n", "\\", "é", "x y"]
-    for _ in range(300):
-        table = [["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(rng.randint(2, 4))] for _ in range(4)]
+    tables, files = {}, []
+    for n in range(300):
+        tables[n] = [["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(rng.randint(2, 4))] for _ in range(4)]
         out = io.StringIO()
-        csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator=rng.choice(["\n", "\r\n"])).writerows(table)
-        assert [fields for _, fields in csv_records(out.getvalue())] == table
+        csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator=rng.choice(["\n", "\r\n"])).writerows(tables[n])
+        files.append((n, 1, "a.csv", bytearray(out.getvalue().encode())))
+    got = {n: [] for n in tables}
+    for r in csv_cells(spark.createDataFrame(files, FILES), lines_a_block).orderBy("record_no").collect():
+        got[r.file_id].append(r.cells)
+    assert got == tables
 
 
-@pytest.mark.parametrize(("content", "expected"), [
+FAULTS = [
     (None, [(0, "empty", None, None)]),
     (b"", [(0, "empty", None, None)]),
     (b"\n \t\n\r\n", [(0, "empty", None, None)]),
@@ -67,9 +76,14 @@ def test_random_records_read_back_as_written():
     (b'a,b\n1,"2"""\n', []),
     (b'a,b\n1\n\n"x\ny",2,3\n4,5,6', [(4, "too_wide", 3, 2), (6, "too_wide", 3, 2)]),
     (b'\xef\xbb\xbf"a",b\r\n1,"ends in \\"\r\n2,it is 5" wide\r\n', []),
-])
-def test_faults_of_csv_files(content, expected):
-    assert list(csv_problems(content)) == expected
+]
+
+
+def test_faults_of_csv_files(spark):
+    files = [(n, 1, "a.csv", None if content is None else bytearray(content)) for n, (content, _) in enumerate(FAULTS)]
+    got = rows(csv_read_errors(spark.createDataFrame(files, FILES)), "file_id", "line_no", "reason", "fields",
+               "header_fields", order=("file_id", "line_no"))
+    assert got == [(n, *fault) for n, (_, faults) in enumerate(FAULTS) for fault in faults]
 
 
 def test_cells_without_references_and_both_date_systems():

@@ -128,3 +128,30 @@ def test_csv_archive_that_breaks_midway_keeps_its_lines_and_is_reported(spark, t
     read = dict(rows(read_csv_ledgers(spark, str(tmp_path)).groupBy("upload_id").count(), "upload_id", "count"))
     assert read[31] == 400_000 and 0 < read[32] < 400_000
     assert rows(csv_read_errors(spark, str(tmp_path)), "upload_id", "line_no", "error") == [(32, None, "cut_short")]
+
+
+def test_header_cells_with_line_breaks_hide_no_column(spark, tmp_path):
+    (tmp_path / "41.csv").write_text('\ufeffDate,"Bank\nnote",Branch,Category,Amount,Description\n'
+                                     '2025-01-01,,North,Revenue,5,"a ""b"""\n2025-01-02,x,y,Expense,6,"never closed\n1,2\n')
+    got = rows(read_csv_ledgers(spark, str(tmp_path)), "line_no", "date_text", "category_text", "amount_text", "description")
+    assert got == [(2, "2025-01-01", "Revenue", "5", 'a "b"')]
+    assert rows(csv_read_errors(spark, str(tmp_path)), "upload_id", "line_no", "error") == [(41, 3, "open_quote")]
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    text = "Category,Amount,Description\n" + "".join(
+        f'Expense,{i},"line {i}\n\n"" and, more"\n' if i % 3 else f"Revenue,{i},plain\n" for i in range(4000))
+    (tmp_path / "51.csv").write_text(text)
+    read = lambda: rows(read_csv_ledgers(spark, str(tmp_path)), "line_no", "category_text", "amount_text", "description",
+                        order=("line_no",))
+    whole = read()
+    assert whole[1] == (3, "Expense", "1", 'line 1\n\n" and, more') and len(whole) == 4000
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for size in (997, 20_011):
+            spark.conf.set(setting, size)
+            assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+            assert read() == whole
+    finally:
+        spark.conf.set(setting, before)
