@@ -41,14 +41,17 @@ def clean_category(raw: Column) -> Column:
 
 
 def accepted_entries(uploads: DataFrame, entries: DataFrame) -> DataFrame:
-    """Raw lines of accepted uploads, one per entry_id.
+    """Raw lines of accepted uploads, one per entry_id, with the earliest ``loaded_at`` of its copies.
 
     Duplicate removal keeps its map-side partial step: a line redelivered
     many times (even a third of all rows) is collapsed inside every task
     before the exchange on entry_id, so no task receives the whole group.
     """
     accepted = accepted_uploads(uploads).select("upload_id")
-    return entries.join(accepted, "upload_id", "left_semi").dropDuplicates(["entry_id"])
+    kept = {"loaded_at": F.min}
+    return (entries.join(accepted, "upload_id", "left_semi").groupBy("entry_id")
+            .agg(*[kept.get(c, F.first)(c).alias(c) for c in entries.columns if c != "entry_id"])
+            .select(*entries.columns))
 
 
 def typed_cells() -> list[Column]:

@@ -125,17 +125,19 @@ class TableStore:
             return []
         return sorted((r.asDict() for r in recs), key=lambda r: r["version"])
 
-    def read_segments(self, name: str, schema: str) -> DataFrame:
+    def read_segments(self, name: str, schema: str, keep_segment: bool = False) -> DataFrame:
         """Union of all committed segments (empty with ``schema`` when there are none).
 
+        With ``keep_segment`` the column ``segment`` tells them apart; later ones are greater.
+
         Segments are partition folders ``segment=<version>`` of the table
         folder, so one read covers them all; uncommitted ones are not listed.
         """
         paths = [s["path"] for s in self.segments(name)]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.option("basePath", f"{self.root}/{name}")
-                .parquet(*paths).drop("segment"))
+        read = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return read if keep_segment else read.drop("segment")
 
 
 def business_part(num_parts: int = 64) -> F.Column:

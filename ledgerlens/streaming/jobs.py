@@ -46,19 +46,22 @@ def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
     return f"{workspace_dir(spark)}/streams/{run_scope(base_dir)}/{name}-{STREAM_LAYOUT}"
 
 
-def clean_line_stream(spark: SparkSession, entries_path: str, uploads: DataFrame,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of clean ledger lines (with loaded_at) from an entries folder."""
-    schema = spark.read.parquet(entries_path).schema
-    reader = spark.readStream.schema(schema)
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of a Parquet folder, or of one file in it, as files arrive."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in entries_path and os.path.isfile(entries_path):
+    if "://" not in path and os.path.isfile(path):
         # A single local file: watch its folder for files of that name.
-        folder, name = os.path.split(entries_path)
-        raw = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        raw = reader.parquet(entries_path)
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def clean_line_stream(spark: SparkSession, entries_path: str, uploads: DataFrame,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of clean ledger lines (with loaded_at) from an entries folder."""
+    raw = parquet_stream(spark, entries_path, max_files_per_trigger)
     accepted = accepted_uploads(uploads).select("upload_id")
     lines = raw.join(accepted, "upload_id", "left_semi").dropDuplicates(["entry_id"])
     return clean_lines(lines, extra=("loaded_at",))
@@ -90,6 +93,12 @@ def _upsert_log(path: str):
     return write
 
 
+def run_to_log(spark: SparkSession, changes: DataFrame, root: str) -> DataFrame:
+    """Runs a stream of updated keys over what has arrived and returns the log of all its changes."""
+    _run(spark, changes.writeStream.outputMode("update").foreachBatch(_upsert_log(f"{root}/changes")), root)
+    return spark.read.parquet(f"{root}/changes")
+
+
 def clean_ledger_stream(spark: SparkSession, entries_path: str, uploads: DataFrame, root: str) -> DataFrame:
     """Runs the clean-ledger stream over what has arrived and returns the table so far."""
     lines = clean_line_stream(spark, entries_path, uploads)
@@ -107,8 +116,7 @@ def monthly_summary_stream(spark: SparkSession, entries_path: str, uploads: Data
     monthly = (lines.filter(F.col("txn_date").isNotNull())
                .groupBy("business_id", month_start(F.col("txn_date")).alias("month"))
                .agg(_side(REVENUE).alias("revenue"), _side(EXPENSE).alias("expense")))
-    _run(spark, monthly.writeStream.outputMode("update").foreachBatch(_upsert_log(f"{root}/changes")), root)
-    current = latest_per_key(spark.read.parquet(f"{root}/changes"), ["business_id", "month"])
+    current = latest_per_key(run_to_log(spark, monthly, root), ["business_id", "month"])
     return current.select("business_id", "month", month_label(F.col("month")).alias("month_label"),
                           "revenue", "expense",
                           (F.col("revenue") - F.col("expense")).cast(MONEY_SUM).alias("net"))
@@ -119,8 +127,7 @@ def scorecard_stream(spark: SparkSession, entries_path: str, uploads: DataFrame,
     lines = clean_line_stream(spark, entries_path, uploads)
     totals = (lines.groupBy("business_id")
               .agg(_side(REVENUE).alias("revenue"), _side(EXPENSE).alias("expense")))
-    _run(spark, totals.writeStream.outputMode("update").foreachBatch(_upsert_log(f"{root}/changes")), root)
-    current = latest_per_key(spark.read.parquet(f"{root}/changes"), ["business_id"])
+    current = latest_per_key(run_to_log(spark, totals, root), ["business_id"])
     current = current.withColumn("net", (F.col("revenue") - F.col("expense")).cast(MONEY_SUM))
     return scorecard_from_totals(current).select(*SCORECARD_COLUMNS)
 
