@@ -125,7 +125,7 @@ def portfolio_monthly_totals(monthly: DataFrame) -> DataFrame:
 
 # -- expense heads ----------------------------------------------------------------------
 
-def _head_lines(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+def head_lines(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     """business_id, head, amount, txn_date of clean expense rows.
 
     The head is the description exactly as stored; lines of an upload whose
@@ -140,9 +140,15 @@ def _head_lines(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
             .filter(F.col("head").isNotNull()))
 
 
+def head_months(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """business_id, head, month: the months in which each head occurs."""
+    return (head_lines(ledger, uploads).filter("txn_date is not null")
+            .select("business_id", "head", month_start(F.col("txn_date")).alias("month")))
+
+
 def expense_head_totals(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     """Unranked business_id, head, total over clean expense rows."""
-    return (_head_lines(ledger, uploads).groupBy("business_id", "head")
+    return (head_lines(ledger, uploads).groupBy("business_id", "head")
             .agg(F.sum("amount").cast(MONEY_SUM).alias("total")))
 
 
@@ -171,7 +177,7 @@ def head_trend(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     are checkpointed, so the ledger is read once.
     """
     workspace_dir(ledger.sparkSession)
-    monthly = (_head_lines(ledger, uploads)
+    monthly = (head_lines(ledger, uploads)
                .groupBy("business_id", "head", month_start(F.col("txn_date")).alias("month"))
                .agg(F.sum("amount").cast(MONEY_SUM).alias("total")).checkpoint())
     totals = monthly.groupBy("business_id", "head").agg(F.sum("total").cast(MONEY_SUM).alias("total"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import file_type
+from ledgerlens.config import MONEY
+from ledgerlens.functions.text import UNICODE_WHITE_SPACE, file_type, strip_ws
 
 PREVIEW_CHARS = 3000
 
@@ -30,3 +31,34 @@ def extract_pdf_text(uploads: DataFrame, pages: DataFrame, preview_chars: int =
         F.substring(text, 1, preview_chars).alias("preview"),
         F.size("_pages").cast("int").alias("n_pages"),
         F.size(with_text).cast("int").alias("n_text_pages"))
+
+
+# What a statement line looks like: day and month, a text, an amount; W is Unicode white space.
+W = "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_WHITE_SPACE)
+STATEMENT_LINE = (rf"\A([0-9]{{2}})/([0-9]{{2}})[{W}]+([^{W}](?s:.*)[^{W}]|[^{W}])[{W}]+"
+                  r"(-?(?:[0-9]{1,16}|[0-9]{1,3}(?:,[0-9]{3}){1,5})\.[0-9]{2})\z")
+WHOLE_DIGITS = 16
+# The longest time without a 29 February.
+LEAP_GAP = 8
+
+
+def pdf_statement_lines(uploads: DataFrame, pages: DataFrame) -> DataFrame:
+    """Dated money lines in the text of uploaded PDF statements; other lines are skipped.
+
+    Statements leave out the year, so the latest such day up to the upload's counts.
+    """
+    pdfs = (uploads.filter(file_type(F.col("file_name")) == "pdf").dropDuplicates(["upload_id"])
+            .select("upload_id", "business_id", F.to_date("uploaded_at").alias("uploaded")))
+    part = lambda n: F.regexp_extract("line", STATEMENT_LINE, n)
+    lines = (pages.dropDuplicates(["upload_id", "page_no"])
+             .select("upload_id", "page_no", F.posexplode(F.split("page_text", "\r?\n")).alias("at", "line"))
+             .withColumn("line", strip_ws(F.col("line"))).filter(F.col("line").rlike(STATEMENT_LINE))
+             .select("upload_id", "page_no", (F.col("at") + 1).alias("line_no"), part(1).alias("day"), part(2).alias("month"),
+                     part(3).alias("description"), F.replace(part(4), F.lit(",")).alias("amount"))
+             .filter(F.length(F.regexp_replace("amount", r"^-|\..*$", "")) <= WHOLE_DIGITS))
+    days = F.transform(F.sequence(F.lit(0), F.lit(LEAP_GAP)), lambda ago: F.try_to_date(
+        F.concat_ws("-", F.lpad((F.year("uploaded") - ago).cast("string"), 4, "0"), "month", "day"), "yyyy-MM-dd"))
+    return lines.join(pdfs, "upload_id").select(
+        "upload_id", "page_no", "line_no", "business_id",
+        F.array_max(F.filter(days, lambda d: d <= F.col("uploaded"))).alias("txn_date"), "description",
+        F.col("amount").cast(MONEY).alias("amount"))

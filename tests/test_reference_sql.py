@@ -7,10 +7,12 @@ import pytest
 import frames
 from ledgerlens.plans import queries as q
 from ledgerlens.plans import reports as rp
+from ledgerlens.plans import reviews as rv
 from ledgerlens.plans.reference_sql import available, reference_sql
 from ledgerlens.streaming import jobs as st
 
 JOBS = {name: getattr(q, name) for name in available() if hasattr(q, name)}
+JOBS |= {name: getattr(rv, name) for name in available() if hasattr(rv, name)}
 JOBS["business_health_summary"] = rp.business_health_summary
 JOBS["reissue_outdated_reports"] = rp.reissue_outdated_reports
 STREAMS = {"ledger_stream_ingest": (st.ledger_stream_ingest, "ingest_ledger_uploads"),
