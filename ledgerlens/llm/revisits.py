@@ -12,7 +12,8 @@ the records.  Contents are joined at the end, by record id.
 
 Defined results for odd input: records without a URL or time are never resolved
 and never resolve others; of two responses at the same time the larger record id
-counts; a response at the revisit's own time is not earlier.
+counts; a response at the revisit's own time is not earlier; rows with the same record
+id are one record; an answer with part of a page never stands for the page.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-ran
                 "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade")
 
 
+# Answers that carry the whole page; others have a part of it, or something else.
+WHOLE_PAGE = (200, 203)
+
+
 def canonical_url(url: Column) -> Column:
     """Scheme and host in lower case, without default port and fragment; an empty path is ``/``."""
     part = lambda group: F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?", group)
@@ -69,7 +74,7 @@ def latest_full_response(records: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("url_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select("slice", "url_key", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
     return (here.filter(~F.col("full")).join(carried, ["slice", "url_key"])
-            .select("record_id", F.coalesce("here", "carried").alias("source_id")))
+            .groupBy("record_id").agg(F.max(F.coalesce("here", "carried")).alias("source_id")))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -81,12 +86,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     known = records.select("record_id", "url", "fetched_at", _headers(F.col("headers")).alias("headers"), "content",
                            canonical_url(F.col("url")).alias("url_key"),
-                           (F.col("status").between(200, 299) & F.col("content").isNotNull()).alias("full"),
+                           (F.col("status").isin(*WHOLE_PAGE) & F.col("content").isNotNull()).alias("full"),
                            (F.col("status") == 304).alias("revisit")).fillna(False, ["full", "revisit"])
     revisits = (known.filter("revisit").select("record_id", "url", "fetched_at", F.col("headers").alias("new_headers"))
-                .join(latest_full_response(known), "record_id", "left"))
-    stored = known.filter("full").select(F.col("record_id").alias("source_id"), F.col("headers").alias("old_headers"),
-                                         "content")
+                .dropDuplicates(["record_id"]).join(latest_full_response(known), "record_id", "left"))
+    stored = (known.filter("full").select(F.col("record_id").alias("source_id"), F.col("headers").alias("old_headers"), "content")
+              .dropDuplicates(["source_id"]))
     agree = _validators_agree("new_", "old_")
     sent = F.map_filter("new_headers", lambda k, v: ~k.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("old_headers", lambda k, v: ~F.map_contains_key(sent, k)), sent)

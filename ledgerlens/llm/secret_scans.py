@@ -6,7 +6,10 @@ strings with digits look like keys too, but many are examples that every manual
 repeats, and others are slugs, file names or product names.  Keys change between
 small letters, capitals and digits far more often than names do.  And each candidate's hash is counted over the whole corpus by distinct
 repositories and owners: one that few owners hold is reported as ``live``, one
-that many hold is an example.
+that many hold, or that a single owner repeats in many repositories, is an example.
+
+Redacting leaves plain words alone: ``Password: required`` is reported as an assignment,
+but hides nothing.
 
 Spans come from built-in expressions: splitting a text at a pattern gives the
 gaps between its matches, and running sums of gap and match lengths give the
@@ -42,6 +45,10 @@ KINDS = tuple(PATTERNS)
 LIVE, PART = KINDS.index("live"), KINDS.index("part")
 LEAST_VALUE = 6
 MOST_OWNERS = 2
+MOST_REPOSITORIES = 50
+# One or more words in usual spelling, as prose puts them behind a colon; keys and most passwords differ.
+MOST_PLAIN = 23
+PLAIN_WORDS = r"\A(?:[A-Za-z]?[a-z]*|[A-Z]+)(?:[-_/.=+]+(?:[A-Za-z]?[a-z]*|[A-Z]+))*\z"
 # Changes of character class within a word, except before a capitalised one.
 CHANGES = r"(?<=[a-z])(?=[0-9]|[A-Z](?![a-z]{2}))|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z])(?=[0-9])"
 CHARS_PER_CHANGE = 8
@@ -71,11 +78,13 @@ def _candidates(text: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id",
-                 owner_col: str = "source", most_owners: int = MOST_OWNERS) -> DataFrame:
+                 owner_col: str = "source", most_owners: int = MOST_OWNERS,
+                 most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """One row per distinct (repository, text) that has spans: ``repository``, ``text_hash`` and ``spans``.
 
-    ``spans`` is an array of struct<start, kind, end, owners, repositories> in
-    order; positions count code points, the end is exclusive.
+    ``spans`` is an array of struct<start, kind, end, owners, repositories, plain> in
+    order; positions count code points, the end is exclusive.  ``plain`` marks assignments
+    of plain words.
     """
     workspace_dir(docs.sparkSession)
     text = F.col(text_col)
@@ -107,9 +116,11 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
             .filter((F.col("kind") < LIVE) | ~F.col("covered"))
             .withColumn("live_end", F.max(F.when(F.col("kind") == LIVE, F.col("end"))).over(up_to))
             .filter((F.col("kind") != PART) | F.coalesce(F.col("live_end") <= F.col("start"), F.lit(True))))
-    told = lone.join(owned, "value_hash").filter((F.col("kind") < LIVE) | (F.col("owners") <= most_owners))
+    few = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    told = lone.join(owned, "value_hash").filter((F.col("kind") < LIVE) | few)
     span = F.struct(F.col("start").cast("long").alias("start"), F.least("kind", F.lit(LIVE)).alias("kind"),
-                    F.col("end").cast("long").alias("end"), "owners", "repositories")
+                    F.col("end").cast("long").alias("end"), "owners", "repositories",
+                    ((F.col("kind") == 0) & (F.length("value") <= MOST_PLAIN) & F.col("value").rlike(PLAIN_WORDS)).alias("plain"))
     return told.groupBy(*text_key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
@@ -132,13 +143,13 @@ def listed(spans: Column) -> Column:
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id",
                    owner_col: str = "source") -> DataFrame:
-    """The documents with every reported span replaced by ``[secret]``; other columns stay.
+    """The documents with every reported span but plain words replaced by ``[secret]``; other columns stay.
 
     Overlapping spans are replaced as one.  A column ``n_chars``, where present, is
     brought up to date.
     """
     spans = find_secrets(docs, text_col, repository_col, owner_col)
-    both = with_spans(docs, spans, text_col, repository_col)
+    both = with_spans(docs, spans, text_col, repository_col).withColumn("spans", F.filter("spans", lambda x: ~x["plain"]))
     text = F.col(f"row.`{text_col}`")
     nothing = F.array().cast("array<struct<start:bigint,end:bigint>>")
     join_up = lambda merged, x: F.when(
