@@ -14,7 +14,10 @@ No group is expanded into all its pairs.  All classes that share a part are tied
 to the smallest of them, and each such neighbourhood is then searched link by
 link: parity sketches (one bit flipped per shingle) give a lower bound of the
 difference, the shingle sets themselves decide, and documents already reached
-are not compared again.  Large neighbourhoods are cut into tiles that meet pairwise.
+are not compared again.  In a large neighbourhood every member is first compared with
+the smallest one alone.  Only members that do not link to it are compared with all
+others, in tiles that meet pairwise, so a huge group of near copies costs one comparison
+each.
 
 Equal shingle sets form one class from the start.  Defined results for odd
 input: texts without words are linked with nothing; texts shorter than a shingle
@@ -224,17 +227,66 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
                               & (F.col("text_hash") == F.col("best.text_hash")))).alias("first")))
 
 
+def sets_of(wanted: DataFrame, docs: DataFrame, of_class: DataFrame, length: int, text_col: str) -> DataFrame:
+    """class, found: the shingle sets of the wanted classes, made again from one document of each."""
+    wanted = wanted.select("class").distinct()
+    bits = hash_bits(of_class.join(wanted, "class").select("doc.text_hash"))
+
+    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unpackbits(bits).view(bool)
+        for batch in batches:
+            some = batch.filter(pa.array(known[batch.column("text_hash").to_numpy() % BITS]))
+            found = [f for f in shingle_sets(some.column("text"), length) if len(f)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([class_of(f) for f in found], pa.int64()), pa.array([f.tobytes() for f in found], pa.binary())],
+                names=["class", "found"])
+
+    return (docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+            .mapInArrow(to_sets, "class bigint, found binary")
+            .join(wanted, "class", "left_semi").dropDuplicates(["class"]))
+
+
+def linked_to_lead(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """lead, class of all members that link to their lead directly.
+
+    ``large`` has lead, class and tiles; a lead's set goes to as many tasks as it has tiles.
+    """
+    share = F.pmod(F.xxhash64("class"), F.col("tiles")).alias("share")
+    leads = (large.select("lead", "tiles").distinct().join(sets.select(F.col("class").alias("lead"), F.col("found").alias("of_lead")), "lead")
+             .select("lead", "of_lead", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("share")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, lead = (map(lambda x: np.frombuffer(x.as_buffer(), np.uint64), batch[c]) for c in ("found", "of_lead"))
+            yield batch.select(["lead", "class"]).filter(pa.array([linked(a, b, percent) for a, b in zip(own, lead)], pa.bool_()))
+
+    return (large.select("lead", "class", share).join(sets, "class").join(leads, ["lead", "share"])
+            .select("lead", "class", "found", "of_lead").mapInArrow(compare, "lead bigint, class bigint"))
+
+
 def find_links(docs: DataFrame, classes: DataFrame, of_class: DataFrame, length: int, percent: int,
                id_col: str, text_col: str) -> DataFrame:
     """Verified links (a, b) between classes, enough to connect all that are linked."""
     met = classes.select("class", F.explode("parts").alias("part"))
-    lead = F.first("class").over(Window.partitionBy("part").orderBy("class"))
-    near = met.withColumn("lead", lead).filter("class != lead").select("lead", "class").distinct().checkpoint()
-    members = near.union(near.select("lead", F.col("lead").alias("class")).distinct())
+    shared = met.groupBy("part").agg(F.min("class").alias("lead"), F.max("class").alias("last")).filter("lead != last")
+    near = met.join(shared, "part").filter("class != lead").select("lead", "class").distinct().checkpoint()
     tiles = near.groupBy("lead").agg(F.ceil((F.count(F.lit(1)) + 1) / TILE).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int")
-    tiled = (members.join(tiles, "lead").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    large = near.join(tiles.filter("tiles > 1"), "lead").checkpoint()
+    # In a large neighbourhood, members that link to the lead are connected already and only meet the others.
+    direct = near.limit(0)
+    if not large.isEmpty():
+        everyone = large.select("class").union(large.select("lead"))
+        direct = linked_to_lead(large, sets_of(everyone, docs, of_class, length, text_col), percent).checkpoint()
+    is_lead = near.select("lead", F.col("lead").alias("class")).distinct()
+    told = direct.union(large.select("lead", F.col("lead").alias("class")).distinct()).withColumn("told", F.lit(True))
+    members = near.union(is_lead).join(told, ["lead", "class"], "left").withColumn("told", F.col("told").isNotNull())
+    count = lambda which: F.ceil(F.count_if(which) / TILE).cast("int")
+    sizes = members.groupBy("lead").agg(count(~F.col("told")).alias("open"), count(F.col("told")).alias("done")).filter("open > 0")
+    own = F.when(F.col("told"), F.col("open") + F.pmod(F.xxhash64("class"), F.greatest("done", F.lit(1)))).otherwise(
+        F.pmod(F.xxhash64("class"), F.col("open"))).cast("int")
+    last = F.when(F.col("told"), F.col("open")).otherwise(F.col("open") + F.col("done")) - 1
+    tiled = (members.join(sizes, "lead").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
              .select("class", "lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
     def possible(group: pa.Table) -> pa.Table:
@@ -247,26 +299,15 @@ def find_links(docs: DataFrame, classes: DataFrame, of_class: DataFrame, length:
     sketches = classes.filter("sketch is not null").select("class", "n_shingles", "sketch").dropDuplicates(["class"])
     members = (tiled.join(sketches, "class").groupBy("lead", "i", "j")
                .applyInArrow(possible, "class bigint, lead bigint, i int, j int").checkpoint())
-    bits = hash_bits(of_class.join(members.select("class").distinct(), "class").select("doc.text_hash"))
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(bits).view(bool)
-        for batch in batches:
-            some = batch.filter(pa.array(wanted[batch.column("text_hash").to_numpy() % BITS]))
-            found = [f for f in shingle_sets(some.column("text"), length) if len(f)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([class_of(f) for f in found], pa.int64()), pa.array([f.tobytes() for f in found], pa.binary())],
-                names=["class", "found"])
-
-    sets = (docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-            .mapInArrow(to_sets, "class bigint, found binary")
-            .join(members.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"]))
     def links_of(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, dtype=np.uint64) for s in group["found"].to_pylist()]
         found = search(group["class"].to_pylist(), sets, percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return members.join(sets, "class").groupBy("lead", "i", "j").applyInArrow(links_of, "a bigint, b bigint").distinct()
+    found = (members.join(sets_of(members, docs, of_class, length, text_col), "class").groupBy("lead", "i", "j")
+             .applyInArrow(links_of, "a bigint, b bigint"))
+    return found.union(direct.toDF("a", "b")).distinct()
 
 
 def keep_first(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",

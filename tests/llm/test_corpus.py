@@ -58,8 +58,9 @@ def components(rows, length, percent):
                    for i in range(len(rows)))
 
 
-@pytest.mark.parametrize(("length", "percent"), [(4, 85), (5, 80)])
-def test_linked_documents_match_all_pairs(documents, length, percent):
+@pytest.mark.parametrize(("length", "percent", "tile"), [(4, 85, 1500), (5, 80, 1500), (5, 80, 7)])
+def test_linked_documents_match_all_pairs(documents, monkeypatch, length, percent, tile):
+    monkeypatch.setattr(ngram_join, "TILE", tile)  # small tiles make large neighbourhoods of these rows
     base = [f"w{rng.randint(0, 400)}" for _ in range(120)]
     rows = [(r[0], r[1], r[2]) for r in ODD if r[0] is not None]
     for i in range(60):  # near copies with one to six changed words
@@ -124,6 +125,28 @@ def test_secret_positions_match_plain_matching(documents):
     assert clean[4] == "[secret] [secret] [secret]" and clean[2] is None and clean[3] == ""
 
 
+def test_base_spans_equal_plain_matching(documents):
+    kinds = {"assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+             "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    long_enough = {"assign": lambda m: len(m[2]) >= 6, "access": lambda m: len(m[0]) >= 20, "hex": lambda m: len(m[0]) >= 24}
+    pieces = ["token", "Secret", "api_key", "=", ": ", '"', " ", "ab12", "AKIA", "Z9" * 8, "0a" * 6, "é", "😀", "\n", "word", "."]
+    draw = random.Random(8)
+    rows = [(i, "".join(draw.choices(pieces, k=draw.randint(0, 60))), "a") for i in range(400)]
+    found = secret_scans.with_spans(documents(rows), secret_scans.find_secrets(documents(rows)))
+    for r in found.select("row.*", "spans").collect():
+        spans = sorted((m.start(), n, m.end()) for n, (kind, pattern) in enumerate(kinds.items())
+                       for m in re.finditer(pattern, r.text) if long_enough[kind](m))
+        assert [(x.start, x.kind, x.end) for x in r.spans if x.kind < 3] == spans
+
+
+def test_prose_stays_and_common_examples_are_not_live(documents):
+    # All passwords and keys are made up for the test.
+    rows = [(1, "Password: required. The secret: patience. Token = Ethereum", "a"), (2, "password: hunter2x. token=xK9fQzPw", "a")]
+    rows += [(10 + i, f"copy {i} of aB3dE5fG7hI9jK1lM3nO5pQ7", "a") for i in range(300)]
+    clean = {r.doc_id: r.text for r in secret_scans.redact_secrets(documents(rows)).collect()}
+    assert clean == {i: t for i, t, _ in rows} | {2: "[secret] [secret]"}
+
+
 def test_slugs_and_file_names_are_no_secrets(documents):
     names = ["How-to-Visit-Paris-in-3-Days", "IMG_20150312_WA0004-Screenshot1", "HP-LaserJet-Pro-M404dn-W1A53A-Printer",
              "getElementByIdAndClassName2", "S01E05-720p-HDTV-x264-DIMENSION"]
@@ -191,6 +214,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert next(r.headers["date"] for r in found if r.record_id == 3) == "2"
 
 
+def test_revisits_equal_a_search_of_all_records(spark):
+    draw, rows = random.Random(5), []
+    for i in range(300):
+        status = draw.choice([200, 200, 203, 206, 204, 404, 304, 304, 304, None])
+        rows.append((i, draw.choice(["http://a.org", "http://a.org/x", None]), draw.choice([None, *range(40)]), status,
+                     draw.choice([{"ETag": "x"}, {"ETag": "y"}, {}, None]), None if status == 304 else draw.choice(["page", "", None])))
+    records = spark.createDataFrame(rows + rows[:150], "record_id bigint, url string, at bigint, status int, "
+                                    "headers map<string,string>, content string")
+    found = revisits.resolve_revisits(records.withColumn("fetched_at", F.expr("timestamp_seconds(at)"))).collect()
+    expected = {}
+    for i, url, at, status, *_ in rows:
+        if status == 304:
+            full = [(r[2], r[0]) for r in rows if url and at is not None and r[1] == url and r[2] is not None and r[2] < at
+                    and r[3] in (200, 203) and r[5] is not None]
+            expected[i] = max(full)[1] if full else None
+    assert {r.record_id: r.source_id for r in found} == expected and len(found) == len(expected)
+
+
 def test_empty_tables_give_empty_results(documents, tokenizer):
     empty = documents([])
     for result in (quality_rules.score_quality(empty), quality_rules.keep_good(empty), ngram_join.keep_first(empty),
