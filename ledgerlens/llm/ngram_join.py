@@ -268,8 +268,9 @@ def find_links(docs: DataFrame, classes: DataFrame, of_class: DataFrame, length:
                id_col: str, text_col: str) -> DataFrame:
     """Verified links (a, b) between classes, enough to connect all that are linked."""
     met = classes.select("class", F.explode("parts").alias("part"))
-    shared = met.groupBy("part").agg(F.min("class").alias("lead"), F.max("class").alias("last")).filter("lead != last")
-    near = met.join(shared, "part").filter("class != lead").select("lead", "class").distinct().checkpoint()
+    # A window shuffles these many rows once; an aggregate and a join would shuffle them twice.
+    lead = F.first("class").over(Window.partitionBy("part").orderBy("class"))
+    near = met.withColumn("lead", lead).filter("class != lead").select("lead", "class").distinct().checkpoint()
     tiles = near.groupBy("lead").agg(F.ceil((F.count(F.lit(1)) + 1) / TILE).cast("int").alias("tiles"))
     large = near.join(tiles.filter("tiles > 1"), "lead").checkpoint()
     # In a large neighbourhood, members that link to the lead are connected already and only meet the others.
