@@ -437,6 +437,12 @@ def insight_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.insight_requests(_scorecard(_in(spark, base_dir)))
 
 
+def generate_insights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One request for written insights per business, with the model's stored reply or the failure."""
+    i = _in(spark, base_dir)
+    return rep.stored_generations(rep.insight_requests(_scorecard(i)), i.model_replies)
+
+
 def model_reply_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stored model reply classified as an answer, a blank answer or a failure."""
     return rep.model_reply_status(_in(spark, base_dir).model_replies)
