@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_THRESHOLDS, Thresholds
 from ledgerlens.operators.ranking import count_smaller_within_groups, join_null_safe
 from ledgerlens.operators.scoring import expense_ratio_col, profit_margin_col
+from ledgerlens.sinks.tables import workspace_dir
 
 EXPENSE_RATIO = "Expense Ratio"
 PROFIT_MARGIN = "Profit Margin"
@@ -93,12 +94,13 @@ def industry_peer_percentiles(comparison: DataFrame, businesses: DataFrame) -> D
     Peers are the compared businesses whose industry has a norm.  Rank is
     1 + the number of peers with a strictly smaller value (ties share a rank).
     Both metrics are ranked in one split-ranking pass, grouped by industry
-    and metric, then brought back to one row per business; the pass
-    checkpoints the per-industry values once when this is called.
+    and metric, then brought back to one row per business; the values are
+    checkpointed first, so the ledger behind them is read once.
     """
+    workspace_dir(comparison.sparkSession)
     values = (comparison.filter(F.col("norm").isNotNull())
               .join(businesses.select("business_id", "industry"), "business_id")
-              .select("business_id", "industry", "metric", "value"))
+              .select("business_id", "industry", "metric", "value").checkpoint())
     peers = values.filter(F.col("metric") == EXPENSE_RATIO).groupBy("industry").agg(
         F.count(F.lit(1)).alias("peers"))
     ranked = count_smaller_within_groups(values, ["industry", "metric"], "value", "_smaller")

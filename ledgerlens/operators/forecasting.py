@@ -153,23 +153,22 @@ def forecast_outlook(summary: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) ->
 
 
 def forecast_backtest(history: DataFrame) -> DataFrame:
-    """Predict each business's latest history month from the months before it (n >= 3)."""
+    """Predict each business's latest history month from the months before it (n >= 3).
+
+    One grouping yields both the sums that the trend is fitted to and the month kept back.
+    """
     indexed = month_index(history).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("business_id")))
     usable = indexed.filter(F.col("_n") >= 3)
-    train = (usable.filter(F.col("t") < F.col("_n") - 1)
-             .groupBy("business_id")
-             .agg(F.count(F.lit(1)).cast("int").alias("n"),
-                  *[F.sum(s).alias(f"s_{s}") for s in _SIDES],
-                  *[F.sum(F.col("t") * F.col(s)).alias(f"t_{s}") for s in _SIDES]))
-    held = usable.filter(F.col("t") == F.col("_n") - 1).select(
-        "business_id", "month", F.col("revenue").alias("actual_revenue"),
-        F.col("expense").alias("actual_expense"))
-    n, one = F.col("n"), F.lit(1)
-    pred = train.select("business_id",
-                        _predict(n, F.col("s_revenue"), F.col("t_revenue"), one).alias("predicted_revenue"),
-                        _predict(n, F.col("s_expense"), F.col("t_expense"), one).alias("predicted_expense"))
-    out = held.join(pred, "business_id")
+    before = lambda value: F.when(F.col("t") < F.col("_n") - 1, value)
+    last = lambda value: F.max(F.when(F.col("t") == F.col("_n") - 1, F.col(value)))
+    fitted = usable.groupBy("business_id").agg(
+        F.count(before(F.lit(1))).cast("int").alias("n"), last("month").alias("month"),
+        *[F.sum(before(F.col(s))).alias(f"s_{s}") for s in _SIDES],
+        *[F.sum(before(F.col("t") * F.col(s))).alias(f"t_{s}") for s in _SIDES],
+        *[last(s).alias(f"actual_{s}") for s in _SIDES])
+    out = fitted.select("*", *[
+        _predict(F.col("n"), F.col(f"s_{s}"), F.col(f"t_{s}"), F.lit(1)).alias(f"predicted_{s}") for s in _SIDES])
     return out.select(
         "business_id", "month", "actual_revenue", "predicted_revenue", "actual_expense", "predicted_expense",
         F.abs(_d(F.col("actual_revenue")) - F.col("predicted_revenue")).alias("abs_error_revenue"),

@@ -57,6 +57,24 @@ def ledger_cube(ledger: DataFrame) -> DataFrame:
             .agg(F.sum("amount").cast(MONEY_SUM).alias("total"), F.count(F.lit(1)).alias("lines")))
 
 
+def head_cube(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """business_id, month, category, head, total, lines: the ledger cube split by expense head.
+
+    The head is null for other categories and for expenses without a named head.
+    ``cube_from_heads`` sums it up to the ledger cube, so a job that needs both
+    months and heads cleans the ledger once.
+    """
+    return (with_heads(ledger, uploads)
+            .groupBy("business_id", month_start(F.col("txn_date")).alias("month"), "category", "head")
+            .agg(F.sum("amount").cast(MONEY_SUM).alias("total"), F.count(F.lit(1)).alias("lines")))
+
+
+def cube_from_heads(heads: DataFrame) -> DataFrame:
+    """The same rows as ``ledger_cube`` of the ledger that the head cube was built from."""
+    return (heads.groupBy("business_id", "month", "category")
+            .agg(F.sum("total").cast(MONEY_SUM).alias("total"), F.sum("lines").alias("lines")))
+
+
 def _cube_side(category: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("category") == category, F.col("total"))),
                       F.lit(0)).cast(MONEY_SUM)
@@ -90,9 +108,12 @@ def category_trend_pivot(trend: DataFrame, categories: Sequence[str] | None = No
     """Wide form of ``category_trend``: a column ``total_<category>`` per category, empty cells 0.
 
     Without ``categories`` the distinct categories, which become column names,
-    are found with one distinct job.
+    are found with one distinct job over the trend, which is checkpointed for it.
+    For open-ended categories use the long form.
     """
     if categories is None:
+        workspace_dir(trend.sparkSession)
+        trend = trend.checkpoint()
         categories = [r["category"] for r in trend.select("category").distinct().orderBy("category").collect()]
     categories = list(categories)
     wide = (trend.groupBy("business_id", "month_key")
@@ -125,19 +146,23 @@ def portfolio_monthly_totals(monthly: DataFrame) -> DataFrame:
 
 # -- expense heads ----------------------------------------------------------------------
 
-def head_lines(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
-    """business_id, head, amount, txn_date of clean expense rows.
+def with_heads(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """business_id, category, head, amount, txn_date of clean ledger rows.
 
-    The head is the description exactly as stored; lines of an upload whose
-    header has no Description column count under the head 'expense'; lines
-    with a null description otherwise are left out.
+    The head of an expense is its description exactly as stored, or 'expense' where
+    the upload's header has no Description column.  Other rows have no head.
     """
     desc_flag = accepted_uploads(uploads).select("upload_id", "has_description")
     head = F.when(F.col("has_description"), F.col("description")).otherwise(F.lit(EXPENSE))
-    return (ledger.filter(F.col("category") == EXPENSE)
-            .join(desc_flag, "upload_id", "left")
-            .select("business_id", head.alias("head"), "amount", "txn_date")
-            .filter(F.col("head").isNotNull()))
+    return (ledger.join(desc_flag, "upload_id", "left")
+            .select("business_id", "category", F.when(F.col("category") == EXPENSE, head).alias("head"),
+                    "amount", "txn_date"))
+
+
+def head_lines(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """business_id, head, amount, txn_date of clean expense rows that have a head."""
+    return (with_heads(ledger.filter(F.col("category") == EXPENSE), uploads)
+            .filter(F.col("head").isNotNull()).drop("category"))
 
 
 def head_months(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -204,6 +229,13 @@ def biggest_expense_head(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
             .select("business_id", "head", "total"))
 
 
+def biggest_head_from_cube(heads: DataFrame) -> DataFrame:
+    """The same rows as ``biggest_expense_head`` of the ledger that the head cube was built from."""
+    totals = (heads.filter(F.col("head").isNotNull()).groupBy("business_id", "head")
+              .agg(F.sum("total").cast(MONEY_SUM).alias("total")))
+    return top_expense_heads_from_totals(totals, 1).select("business_id", "head", "total")
+
+
 def expense_head_shares(heads: DataFrame, totals: DataFrame) -> DataFrame:
     """Each head's share of its business's total expense (null when that expense is 0)."""
     exp = totals.select("business_id", F.col("expense").alias("_expense"))
@@ -224,22 +256,27 @@ def portfolio_top_expense_heads(heads: DataFrame, businesses: DataFrame, k: int
             .select("industry", "head", "total", "businesses", "rank"))
 
 
-def cost_suggestions(ledger: DataFrame, totals: DataFrame, biggest: DataFrame,
-                     th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def cost_suggestions(ledger: DataFrame, uploads: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Cost band, biggest head with its amount, and a budgeting tip per business with expenses.
 
     Positions are fixed (1 band, 2 biggest head, 3 budgeting tip); position 2
-    is absent when the business has no named head.
+    is absent when the business has no named head.  The ledger is read once: its
+    heads are summed first, so a large business is spread over its heads.
     """
-    # distinct first: partial aggregation collapses a large business's lines in every task
-    with_costs = ledger.filter(F.col("category") == EXPENSE).select("business_id").distinct()
+    per_head = (with_heads(ledger.filter(F.col("category").isin(REVENUE, EXPENSE)), uploads)
+                .groupBy("business_id", "category", "head").agg(F.sum("amount").cast(MONEY_SUM).alias("total")))
+    # The smallest pair is the largest total, and among equal totals the first head.
+    largest = F.min(F.when(F.col("head").isNotNull(), F.struct((-F.col("total")).alias("minus"), "head")))
+    base = (per_head.groupBy("business_id")
+            .agg(_cube_side(REVENUE).alias("revenue"), _cube_side(EXPENSE).alias("expense"),
+                 F.count_if(F.col("category") == EXPENSE).alias("costs"), largest.alias("biggest"))
+            .filter("costs > 0")
+            .withColumn("_head", F.col("biggest.head"))
+            .withColumn("_total", (-F.col("biggest.minus")).cast(MONEY_SUM)))
     pct = expense_pct_col(F.col("revenue"), F.col("expense"))
     band = (F.when(pct >= th.high_cost_pct, "high")
              .when(pct >= th.moderate_cost_pct, "moderate")
              .otherwise("controlled"))
-    base = (totals.join(with_costs, "business_id", "left_semi")
-            .join(biggest.select("business_id", F.col("head").alias("_head"), F.col("total").alias("_total")),
-                  "business_id", "left"))
     none_s, none_m = F.lit(None).cast("string"), F.lit(None).cast(MONEY_SUM)
 
     def item(pos: int, code, head, amount) -> Column:

@@ -271,8 +271,7 @@ def biggest_expense_head(spark: SparkSession, base_dir: str) -> DataFrame:
 def cost_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cost band, biggest head and budgeting tip of every business with expenses."""
     i = _in(spark, base_dir)
-    ledger = i.ledger
-    return sm.cost_suggestions(ledger, sc.ledger_totals(ledger), sm.biggest_expense_head(ledger, i.uploads))
+    return sm.cost_suggestions(i.ledger, i.uploads)
 
 
 def expense_head_shares(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,22 +54,26 @@ class ReportParts:
     reports: DataFrame
 
 
-def report_parts(i: LedgerInputs, ledger: DataFrame, store: TableStore) -> ReportParts:
+def report_parts(i: LedgerInputs, ledger: DataFrame, store: TableStore, requests: DataFrame | None = None,
+                 keep_parts: bool = False) -> ReportParts:
     """Builds every report input from a clean ledger (raw plan or written table).
 
-    The ledger is read once, into the (business, month, category) cube.  The
-    cube and every part built from it are written, and later steps start from
-    those small tables instead of computing them again.
+    The ledger is read once, into the (business, month, category) cube, which is
+    written.  The other parts are small and follow from it in one plan; with
+    ``keep_parts`` each of them is stored as a table of its own.  ``requests`` are
+    those to report on, by default all.
     """
+    keep = store.write if keep_parts else lambda name, part: part
     cube = store.write("ledger_cube", sm.ledger_cube(ledger))
-    scorecard = store.write("scorecard", sc.scorecard_from_totals(sm.totals_from_cube(cube)))
-    resolution = store.write("request_resolution", req.report_request_resolution(i.report_requests, i.norms))
-    monthly = store.write("monthly_summary", sm.monthly_from_cube(cube))
-    latest = store.write("latest_months", sm.latest_months(monthly))
+    scorecard = keep("scorecard", sc.scorecard_from_totals(sm.totals_from_cube(cube)))
+    requests = i.report_requests if requests is None else requests
+    resolution = keep("request_resolution", req.report_request_resolution(requests, i.norms))
+    monthly = keep("monthly_summary", sm.monthly_from_cube(cube))
+    latest = keep("latest_months", sm.latest_months(monthly))
     sums = fc.trend_sums(fc.month_index(fc.history_from_cube(cube)))
-    forecast = store.write("requested_forecasts", req.requested_forecasts(resolution, sums))
-    benchmarks = store.write("requested_benchmarks", req.requested_benchmarks(resolution, scorecard, i.norms))
-    insights = store.write("request_insights", request_insights(resolution, scorecard, i.model_replies, i.phrases))
+    forecast = keep("requested_forecasts", req.requested_forecasts(resolution, sums))
+    benchmarks = keep("requested_benchmarks", req.requested_benchmarks(resolution, scorecard, i.norms))
+    insights = keep("request_insights", request_insights(resolution, scorecard, i.model_replies, i.phrases))
     reports = rpt.report_text(resolution, scorecard, latest, forecast, benchmarks, insights, i.phrases)
     return ReportParts(resolution, scorecard, monthly, latest, forecast, benchmarks, insights, reports)
 
@@ -93,13 +97,13 @@ def business_health_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per business: grades, industry standing, outlook, biggest cost and first product."""
     i = LedgerInputs(spark, base_dir)
     store = ingest.store_for(spark, base_dir)
-    ledger = i.ledger
-    cube = store.write("ledger_cube", sm.ledger_cube(ledger))
+    heads = store.write("head_cube", sm.head_cube(i.ledger, i.uploads))
+    cube = sm.cube_from_heads(heads)
     scorecard = store.write("scorecard", sc.scorecard_from_totals(sm.totals_from_cube(cube)))
     comparison = cmp.industry_comparison(scorecard, i.businesses, i.norms)
     summary = fc.forecast_summary(fc.forecast_next_months(fc.history_from_cube(cube), DEFAULT_HORIZON))
     outlook = fc.forecast_outlook(summary)
-    biggest = sm.biggest_expense_head(ledger, i.uploads)
+    biggest = sm.biggest_head_from_cube(heads)
     products = ins.product_recommendations(scorecard)
     return health_summary(scorecard, i.businesses, comparison, outlook, biggest, products)
 
@@ -156,7 +160,8 @@ def reissue_outdated_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     store = ingest.store_for(spark, base_dir)
     ledger = store.write("dated_ledger", i.ledger_with("loaded_at"))
     outdated = store.write("outdated_reports", req.outdated_requests(i.report_requests, ledger))
-    reports = report_parts(i, ledger, store).reports.join(outdated.select("request_id"), "request_id", "left_semi")
+    requests = i.report_requests.join(outdated.select("request_id"), "request_id", "left_semi")
+    reports = store.write("reissued_text", report_parts(i, ledger, store, requests).reports)
     sink.write_text_reports(reports, _output_dir(spark, base_dir, "reissued"))
     return outdated
 
@@ -180,7 +185,7 @@ def business_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     store: TableStore = ingest.store_for(spark, base_dir)
     ledger = ingest.run_ingest(spark, base_dir, store)
     store.write("pdf_text", extract_pdf_text(i.uploads, i.pdf_pages))
-    parts = report_parts(i, ledger, store)
+    parts = report_parts(i, ledger, store, keep_parts=True)
     store.write("expense_heads", sm.expense_heads(ledger, i.uploads))
     store.write("advice", req.localized_advice(
         parts.resolution, ins.action_recommendations(parts.scorecard), i.phrases))

@@ -43,6 +43,14 @@ def test_totals_scan_reads_only_needed_columns(spark, small_dir):
     assert scans and all("description" not in s and "date_text" not in s for s in scans)
 
 
+@pytest.mark.parametrize("job", [q.cost_suggestions, q.industry_peer_percentiles, q.forecast_backtest,
+                                 q.category_trend_pivot, rp.business_health_summary, rp.report_text])
+def test_the_raw_ledger_is_scanned_at_most_once(spark, small_dir, job):
+    """Jobs that store an aggregate first have no raw scan left in the plan they return."""
+    plan = _plan(job(spark, small_dir))
+    assert sum("ledger_entries.parquet" in line for line in plan.splitlines()) <= 1
+
+
 def test_top_heads_limit_runs_before_the_shuffle(spark, small_dir):
     df = q.top_expense_heads(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -68,9 +68,7 @@ def test_grades(graded):
 def test_cost_band_actions_and_reasons(graded):
     uploads, ledger = graded
     card = sc.business_scorecard(ledger)
-    totals = sc.ledger_totals(ledger)
-    band = {b: c for b, p, c in rows(sm.cost_suggestions(ledger, totals, sm.biggest_expense_head(ledger, uploads)),
-                                     "business_id", "position", "code") if p == 1}
+    band = {b: c for b, p, c in rows(sm.cost_suggestions(ledger, uploads), "business_id", "position", "code") if p == 1}
     actions = _by_business(ins.action_recommendations(card), "code")
     reasons = _by_business(ins.risk_reasons(card), "code")
     for name, (rev, exp, *_g, cost, acts, why) in GRADES.items():
