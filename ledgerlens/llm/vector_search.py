@@ -6,9 +6,11 @@ a query with any of its vectors.  Each query visits the blocks in falling order
 that bound and scores them through their matrices, until the bound falls below
 its k-th best score so far; the vectors not visited cannot enter the result.
 
-Queries come in batches and blocks in shards, both of fixed size.  Every batch
-meets every shard in an equi-join on the shard's number; each meeting returns k
-rows per query, and a window keeps the k best of all.
+Queries come in batches and blocks in shards, both of fixed size, as matrices of the
+smallest whole numbers that hold them.  Every batch meets every shard in an equi-join
+on the shard's key; each meeting returns k rows per query, and a window keeps the k
+best of all.  The join is a merge join: a matrix is far larger than the planner expects
+of a binary column, so it would send all copies of the batches through the driver.
 
 Defined results for odd input: vectors that are null, empty or hold a null, NaN
 or infinite component take no part, nor do rows without an id; a vector shorter
@@ -32,11 +34,11 @@ from ledgerlens.sinks.tables import workspace_dir
 
 SCALE = 256
 BLOCK = 128
-SHARD = 4096
-BATCH = 512
+SHARD = 16384
+BATCH = 4096
 NOTHING = np.iinfo(np.int64).min
 EXACT_FLOAT = 2.0**53
-GROUP = "first bigint, ids binary, size int, vectors binary"
+GROUP = "ids binary, size int, type string, vectors binary"
 
 
 def whole_vectors(table: DataFrame, id_col: str, vector_col: str, scale: int = SCALE) -> DataFrame:
@@ -51,20 +53,29 @@ def whole_vectors(table: DataFrame, id_col: str, vector_col: str, scale: int = S
 def as_groups(vectors: DataFrame, rows: int) -> DataFrame:
     """Vectors in order of id, ``rows`` at a time, as one matrix per row."""
 
+    def matrix(part: pa.Table) -> pa.RecordBatch:
+        lists = part.column("vector").to_pylist()
+        width = max(map(len, lists))
+        filled = np.array([v + [0] * (width - len(v)) for v in lists], dtype=np.int64)
+        kind = next(np.dtype(t) for t in (np.int16, np.int32, np.int64)
+                    if np.iinfo(t).min <= filled.min() and filled.max() <= np.iinfo(t).max)
+        return pa.RecordBatch.from_pydict({
+            "ids": [part.column("id").to_numpy().tobytes()], "size": pa.array([width], pa.int32()),
+            "type": [kind.str], "vectors": [filled.astype(kind).tobytes()]})
+
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
-            for at in range(0, batch.num_rows, rows):
-                part = batch.slice(at, rows)
-                lists = part.column("vector").to_pylist()
-                width = max(map(len, lists))
-                matrix = np.array([v + [0] * (width - len(v)) for v in lists], dtype=np.int64)
-                ids = part.column("id").to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(ids[0])]), pa.array([ids.tobytes()]), pa.array([width], pa.int32()),
-                     pa.array([matrix.tobytes()])], names=["first", "ids", "size", "vectors"])
+            new = pa.Table.from_batches([batch])
+            held = new if held is None else pa.concat_tables([held, new])
+            while held.num_rows >= rows:
+                yield matrix(held.slice(0, rows))
+                held = held.slice(rows)
+        if held is not None and held.num_rows:
+            yield matrix(held)
 
-    n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return vectors.repartitionByRange(n, "id").sortWithinPartitions("id").mapInArrow(group, GROUP)
+    # Without a fixed number of partitions, small ones are merged and groups are full.
+    return vectors.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(group, GROUP)
 
 
 def best_of_shard(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
@@ -105,24 +116,19 @@ def top_k(table: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_i
     """
     workspace_dir(table.sparkSession)
     shards = as_groups(whole_vectors(table, id_col, vector_col), SHARD)
-    # Numbering orders one small row of (first id) per SHARD vectors.
-    shards = shards.withColumn("key", F.monotonically_increasing_id()).checkpoint()
-    number = shards.select("key", F.row_number().over(Window.orderBy("key")).alias("shard"))
-    numbered = shards.join(number, "key")
+    shards = shards.withColumn("shard", F.monotonically_increasing_id()).checkpoint()
     batches = as_groups(whole_vectors(queries, id_col, vector_col).distinct(), BATCH)
-    asked = batches.select(F.col("ids").alias("query_ids"), F.col("size").alias("query_size"),
-                           F.col("vectors").alias("queries"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards.count()))))
+    asked = (batches.select(*[F.col(c).alias(f"query_{c}") for c in batches.columns])
+             .crossJoin(F.broadcast(shards.select("shard"))))  # one number per SHARD vectors
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = lambda data, width: np.frombuffer(data, dtype=np.int64).reshape(-1, width)
         for batch in rows:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
-                query_ids = np.frombuffer(row["query_ids"], dtype=np.int64)
-                asked_for = matrix(row["queries"], row["query_size"])
-                scores, found = best_of_shard(asked_for, query_ids, matrix(row["vectors"], row["size"]),
-                                              np.frombuffer(row["ids"], dtype=np.int64), k)
+                matrix = lambda of: np.frombuffer(row[f"{of}vectors"], dtype=row[f"{of}type"]).reshape(
+                    -1, row[f"{of}size"]).astype(np.int64)
+                query_ids, asked_for = np.frombuffer(row["query_ids"], dtype=np.int64), matrix("query_")
+                scores, found = best_of_shard(asked_for, query_ids, matrix(""), np.frombuffer(row["ids"], dtype=np.int64), k)
                 full = scores != NOTHING
                 which = np.nonzero(full)[0]
                 same = np.array([zlib.crc32(q.tobytes()) for q in asked_for], dtype=np.int64)
@@ -130,7 +136,7 @@ def top_k(table: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_i
                     [pa.array(query_ids[which]), pa.array(same[which]), pa.array(found[full]), pa.array(scores[full])],
                     names=["query_id", "query", "id", "score"])
 
-    met = asked.join(numbered, "shard").select("query_ids", "query_size", "queries", "ids", "size", "vectors")
+    met = asked.join(shards.hint("merge"), "shard").drop("shard")
     best = Window.partitionBy("query_id", "query").orderBy(F.col("score").desc(), "id")
     return (met.mapInArrow(score, "query_id bigint, query bigint, id bigint, score bigint")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)

@@ -193,6 +193,12 @@ def test_top_k_matches_all_scores(spark):
     assert [tuple(r) for r in got] == expected
 
 
+def test_top_k_sends_no_matrices_through_the_driver(spark):
+    table = spark.range(100).selectExpr("id AS vec_id", "array(float(id), 1f) AS embedding")
+    plan = vector_search.top_k(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block")], "host string, path string, verdict string")
     urls = ["http://B.A.org/xy?q", "http://ba.org/x", "http://org", None, "a.org/x", "http://a.org/x#y"]
