@@ -1,8 +1,7 @@
 """Report files: UTF-8 text and text-only A4 PDF documents.
 
-Text reports are written with Spark's text writer partitioned by report key,
-so each report is its own file in its own folder and no task gathers more
-than its own rows.  PDF rendering is a per-report byte layout (built-in
+Each text report is its own file in its own folder, written by the task that
+holds its row.  PDF rendering is a per-report byte layout (built-in
 Helvetica, like the product's own PDFs), done in ``mapInPandas`` over the
 already split pages; the documents are stored as a binary column in Parquet,
 the only binary file format Spark writes at scale.
@@ -10,10 +9,15 @@ the only binary file format Spark writes at scale.
 
 from __future__ import annotations
 
+import os
+import uuid
+import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.reports import CHARS_PER_LINE, safe_file_stem
@@ -75,6 +79,8 @@ def pages_in(pdf: Column) -> Column:
 
 
 PDF_SCHEMA = "key bigint, n_pages int, pdf binary"
+# How Spark names the folder of a null key.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def pdf_documents(pages: DataFrame, key: str = "request_id") -> DataFrame:
@@ -102,6 +108,40 @@ def pdf_documents(pages: DataFrame, key: str = "request_id") -> DataFrame:
     return per_doc.mapInPandas(render, PDF_SCHEMA).withColumnRenamed("key", key)
 
 
+def _shared_folder(spark: SparkSession, path: str) -> str | None:
+    """``path`` as a folder of the file system that all machines mount, or None if it lies in another store."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def _write_files(reports: DataFrame, folder: str, key: str) -> None:
+    """One file per report by plain file calls.
+
+    Spark's writer starts a process for every file and folder on a mounted file system, to set permissions.
+    A file gets its name when it is complete, so a repeated task replaces it by the same text.
+    """
+    os.makedirs(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column(key), batch.column("text")):
+                value = quote(str(name.as_py()), safe=" ") if name.is_valid else NULL_FOLDER
+                content = (text.as_py() or "").encode() + b"\n"
+                place = os.path.join(folder, f"{key}={value}")
+                os.makedirs(place, exist_ok=True)
+                unfinished = os.path.join(place, f"_{uuid.uuid4().hex}")
+                with open(unfinished, "wb") as file:
+                    file.write(content)
+                # Different reports of one key keep files of their own.
+                os.replace(unfinished, os.path.join(place, f"report-{zlib.crc32(content):08x}.txt"))
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], names=["files"])
+
+    reports.mapInArrow(write, "files bigint").agg(F.sum("files")).collect()
+    with open(os.path.join(folder, "_SUCCESS"), "wb"):
+        pass
+
+
 def write_text_reports(reports: DataFrame, out_dir: str, key: str = "request_id") -> DataFrame:
     """Writes one UTF-8 file per report under ``out_dir/<key>=<id>/``.
 
@@ -116,8 +156,14 @@ def write_text_reports(reports: DataFrame, out_dir: str, key: str = "request_id"
     # Writing a file costs far more than its bytes, so reports are spread over
     # every core (a fixed count: adaptive execution would merge these small
     # rows back into one task); each report still lands in exactly one task.
-    (reports.select(key, "text").repartition(writers, key)
-     .write.mode("errorifexists").partitionBy(key).text(out_dir))
+    spread = reports.select(key, "text").repartition(writers, key)
+    folder = _shared_folder(spark, out_dir)
+    if folder:
+        _write_files(spread, folder, key)
+    else:
+        # Tasks put their own files in place; by default one thread would do it for all at the end.
+        (spread.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy(key).text(out_dir))
     return reports.select(
         key, F.concat(safe_file_stem(F.col("company_name")), F.lit("_report.txt")).alias("file_name"),
         F.concat(F.lit(f"{out_dir.rstrip('/')}/{key}="), F.col(key).cast("string")).alias("folder"),

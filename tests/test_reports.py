@@ -100,6 +100,15 @@ def test_text_and_pdf_files(spark, tmp_path):
     assert b"(Report) Tj" in pdf
 
 
+def test_text_files_start_no_process_each(spark, tmp_path):
+    reports = spark.range(400).selectExpr("id AS request_id", "'Shop' AS company_name", "concat('Report ', id) AS text")
+    sink.write_text_reports(reports, str(tmp_path / "text"))
+    files = list((tmp_path / "text").glob("request_id=*/*"))
+    assert len(files) == 400 and not list((tmp_path / "text").rglob("*.crc"))
+    back = sink.read_text_reports(spark, str(tmp_path / "text"))
+    assert back.filter("text = concat('Report ', request_id, '\n')").count() == 400
+
+
 def _pdf_pages_text(pdf: bytes) -> list[list[str]]:
     """The text shown on each page of a PDF written by the report writer (uncompressed streams)."""
     pages = []
