@@ -6,6 +6,7 @@ import gzip
 import io
 import zipfile
 
+from ledgerlens.sources import csv_ledgers
 from ledgerlens.sources.csv_ledgers import csv_read_errors, read_csv_ledgers
 from ledgerlens.sources.pdf_text import extract_pdf_text
 from ledgerlens.sources.xlsx_ledgers import read_xlsx_ledgers, xlsx_read_errors
@@ -138,6 +139,19 @@ def test_header_cells_with_line_breaks_hide_no_column(spark, tmp_path):
     assert rows(csv_read_errors(spark, str(tmp_path)), "upload_id", "line_no", "error") == [(41, 3, "open_quote")]
 
 
+def test_small_files_are_read_whole_like_their_lines(spark, tmp_path, monkeypatch):
+    texts = ['\ufeffDate,Amount\r\n1,"2\n\n3"x\r\n \n,"a""b",\n4,5"6\n', 'Amount\n1\n"open\n2', '"Amount', "\n \nAmount,Amount\n\n7,8", ""]
+    for i, text in enumerate(texts):
+        (tmp_path / f"{i}.csv").write_bytes(text.encode())
+    both = lambda: (sorted(map(repr, read_csv_ledgers(spark, str(tmp_path)).collect())),
+                    sorted(map(repr, csv_read_errors(spark, str(tmp_path)).collect())))
+    whole = both()
+    plan = read_csv_ledgers(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate posexplode" in plan and len(whole[0]) == 5
+    monkeypatch.setattr(csv_ledgers, "SMALL_FILE", -1)
+    assert both() == whole
+
+
 def test_one_file_is_read_by_many_tasks(spark, tmp_path):
     text = "Category,Amount,Description\n" + "".join(
         f'Expense,{i},"line {i}\n\n"" and, more"\n' if i % 3 else f"Revenue,{i},plain\n" for i in range(4000))
