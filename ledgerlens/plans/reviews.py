@@ -27,7 +27,8 @@ def resent_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refund_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refunds and reversed entries with the earlier line they take back."""
-    return refunds.refund_matches(LedgerInputs(spark, base_dir).ledger)
+    lines = refunds.refund_lines(LedgerInputs(spark, base_dir).ledger)
+    return refunds.match_refunds(store_for(spark, base_dir).write("refund_lines", lines))
 
 
 def cash_buffer(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ import re
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.head_groups import merged_expense_heads
 from ledgerlens.operators.portfolio import head_sketches, period_head_counts
-from ledgerlens.operators.refunds import refund_matches
+from ledgerlens.operators.refunds import refund_matches, settle
 from ledgerlens.operators.trend_breaks import best_cuts, trend_breaks
 from ledgerlens.sources.pdf_text import pdf_statement_lines
 from ledgers import UPLOADS, rows
@@ -33,6 +34,18 @@ def alike(a: str, b: str) -> bool:
     return a[at + 1:] == b[at + 1:] if len(a) == len(b) else a[at:] == b[at + 1:]
 
 
+def test_many_refund_groups_are_settled_in_one_go():
+    # Made-up groups of one original and one refund; the batches cut a group apart.
+    n = 3000
+    lines = pa.RecordBatch.from_pydict({
+        "item": np.repeat(np.arange(n), 2), "run": np.zeros(2 * n, np.int64), "entry_id": np.arange(2 * n),
+        "business_id": np.ones(2 * n, np.int64), "day": pa.array([5] * 2 * n, pa.int32()), "cents": [7, -7] * n})
+    settled = list(settle([lines.slice(0, 2001), lines.slice(2001)]))
+    assert len(settled) <= 3
+    got = [row for part in settled for row in part.to_pylist()]
+    assert [(r["entry_id"], r["original_entry_id"]) for r in got] == [(2 * i + 1, 2 * i) for i in range(n)]
+
+
 def test_heads_alike_in_spelling_form_groups(spark):
     rng, heads = random.Random(6), {}
     for business in (1, 2):
