@@ -15,7 +15,6 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +78,8 @@ def pages_in(pdf: Column) -> Column:
 
 
 PDF_SCHEMA = "key bigint, n_pages int, pdf binary"
+# Documents whose lines a Python task holds as objects at a time.
+DOCS_AT_ONCE = 200
 # How Spark names the folder of a null key.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -93,19 +94,24 @@ def pdf_documents(pages: DataFrame, key: str = "request_id") -> DataFrame:
                .agg(F.sort_array(F.collect_list(F.struct("page", "line_no", "text"))).alias("lines"))
                .select(F.col(key).alias("key"), "lines"))
 
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    return per_doc.mapInArrow(render_documents, PDF_SCHEMA).withColumnRenamed("key", key)
+
+
+def render_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """key, n_pages and pdf from rows of key and lines, DOCS_AT_ONCE at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+            part = batch.slice(at, DOCS_AT_ONCE)
             docs, counts = [], []
-            for lines in pdf["lines"]:
+            for lines in part.column("lines"):
                 by_page: dict[int, list[str]] = {}
-                for item in lines:
-                    by_page.setdefault(int(item["page"]), []).append(item["text"] or "")
+                for item in lines.as_py():
+                    by_page.setdefault(item["page"], []).append(item["text"] or "")
                 ordered = [by_page[p] for p in sorted(by_page)]
                 docs.append(render_pdf(ordered))
                 counts.append(len(ordered))
-            yield pd.DataFrame({"key": pdf["key"], "n_pages": pd.Series(counts, dtype=object), "pdf": docs})
-
-    return per_doc.mapInPandas(render, PDF_SCHEMA).withColumnRenamed("key", key)
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(counts, pa.int32()), pa.array(docs, pa.binary())],
+                                             names=["key", "n_pages", "pdf"])
 
 
 def _shared_folder(spark: SparkSession, path: str) -> str | None:

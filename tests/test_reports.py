@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning as cl
@@ -109,6 +110,13 @@ def test_text_files_start_no_process_each(spark, tmp_path):
     assert back.filter("text = concat('Report ', request_id, '\n')").count() == 400
 
 
+def test_few_documents_are_held_at_a_time():
+    lines = [{"page": 1, "line_no": 1, "text": "Report"}]
+    batch = pa.RecordBatch.from_pydict({"key": range(1000), "lines": [lines] * 1000})
+    sizes = [part.num_rows for part in sink.render_documents([batch])]
+    assert sum(sizes) == 1000 and max(sizes) <= 200
+
+
 def _pdf_pages_text(pdf: bytes) -> list[list[str]]:
     """The text shown on each page of a PDF written by the report writer (uncompressed streams)."""
     pages = []
