@@ -13,6 +13,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -103,10 +104,14 @@ def render_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for at in range(0, batch.num_rows, DOCS_AT_ONCE):
             part = batch.slice(at, DOCS_AT_ONCE)
             docs, counts = [], []
-            for lines in part.column("lines"):
+            # Whole columns become Python values at once; line by line this takes longer than the rendering.
+            lines = part.column("lines")
+            items = pa.Table.from_struct_array(lines.flatten())
+            numbered = zip(items.column("page").to_pylist(), items.column("text").to_pylist())
+            for length in lines.value_lengths().to_pylist():
                 by_page: dict[int, list[str]] = {}
-                for item in lines.as_py():
-                    by_page.setdefault(item["page"], []).append(item["text"] or "")
+                for page, text in islice(numbered, length or 0):
+                    by_page.setdefault(page, []).append(text or "")
                 ordered = [by_page[p] for p in sorted(by_page)]
                 docs.append(render_pdf(ordered))
                 counts.append(len(ordered))
@@ -125,23 +130,33 @@ def _write_files(reports: DataFrame, folder: str, key: str) -> None:
     """One file per report by plain file calls.
 
     Spark's writer starts a process for every file and folder on a mounted file system, to set permissions.
-    A file gets its name when it is complete, so a repeated task replaces it by the same text.
+    Folders made in one parent wait for each other, so each task makes them in a folder of its own and moves
+    them into place with their file.  A report thus appears when it is complete, and a repeated task replaces
+    it by the same text.
     """
     os.makedirs(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = os.path.join(folder, f"_{uuid.uuid4().hex}")
+        os.mkdir(own)
+        unfinished = os.path.join(own, "report")
         for batch in batches:
             for name, text in zip(batch.column(key), batch.column("text")):
                 value = quote(str(name.as_py()), safe=" ") if name.is_valid else NULL_FOLDER
                 content = (text.as_py() or "").encode() + b"\n"
                 place = os.path.join(folder, f"{key}={value}")
-                os.makedirs(place, exist_ok=True)
-                unfinished = os.path.join(place, f"_{uuid.uuid4().hex}")
-                with open(unfinished, "wb") as file:
-                    file.write(content)
                 # Different reports of one key keep files of their own.
-                os.replace(unfinished, os.path.join(place, f"report-{zlib.crc32(content):08x}.txt"))
+                file_name = f"report-{zlib.crc32(content):08x}.txt"
+                os.mkdir(unfinished)
+                with open(os.path.join(unfinished, file_name), "wb") as file:
+                    file.write(content)
+                try:
+                    os.rename(unfinished, place)
+                except OSError:  # The key has a folder with a report already.
+                    os.replace(os.path.join(unfinished, file_name), os.path.join(place, file_name))
+                    os.rmdir(unfinished)
             yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], names=["files"])
+        os.rmdir(own)
 
     reports.mapInArrow(write, "files bigint").agg(F.sum("files")).collect()
     with open(os.path.join(folder, "_SUCCESS"), "wb"):

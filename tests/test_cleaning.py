@@ -42,6 +42,21 @@ def test_dates_iso_or_us_and_real_only(spark):
     assert got == want
 
 
+def test_dates_are_cast_not_parsed_by_pattern(spark):
+    plan = spark.createDataFrame([], "v string").select(parse_date(F.col("v")))._jdf.queryExecution().analyzed().toString()
+    assert "cast" in plan and "to_date" not in plan and "gettimestamp" not in plan.lower()
+
+
+def test_whole_lines_give_the_same_ledger_with_one_value_per_copy(spark):
+    uploads, entries = tables(spark, {7: [*DIRTY_ROWS, (None, None, None, None)]}, header=DIRTY_HEADER)
+    copies = entries.unionByName(entries)
+    by_column = cl.clean_ledger(uploads, copies, ["loaded_at"])
+    whole = cl.clean_ledger(uploads, copies, ["loaded_at"], whole_lines=True)
+    assert whole.schema == by_column.schema
+    assert sorted(whole.collect(), key=lambda r: r.entry_id) == sorted(by_column.collect(), key=lambda r: r.entry_id)
+    assert whole.count() == entries.count()
+
+
 def test_category_trims_unicode_space_and_lowercases(spark):
     raw = ["\tExpense", "revenue ", " Revenue ", "EXPENSE", "Expenses", "Revenue/Expense",
            "NA", "N/A", "null", "", None, " "]

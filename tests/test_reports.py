@@ -110,6 +110,15 @@ def test_text_files_start_no_process_each(spark, tmp_path):
     assert back.filter("text = concat('Report ', request_id, '\n')").count() == 400
 
 
+def test_reports_of_one_key_keep_files_of_their_own(spark, tmp_path):
+    reports = spark.createDataFrame([(1, "Shop", "First"), (1, "Shop", "Second"), (1, "Shop", "First"), (2, "Shop", None)],
+                                    "request_id bigint, company_name string, text string")
+    sink.write_text_reports(reports, str(tmp_path / "text"))
+    files = sorted((f.parent.name, f.read_text()) for f in (tmp_path / "text").glob("*/*"))
+    assert files == [("request_id=1", "First\n"), ("request_id=1", "Second\n"), ("request_id=2", "\n")]
+    assert sorted(f.name for f in (tmp_path / "text").iterdir()) == ["_SUCCESS", "request_id=1", "request_id=2"]
+
+
 def test_few_documents_are_held_at_a_time():
     lines = [{"page": 1, "line_no": 1, "text": "Report"}]
     batch = pa.RecordBatch.from_pydict({"key": range(1000), "lines": [lines] * 1000})
