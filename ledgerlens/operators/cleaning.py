trend_breaks: type ledger cells before copies are dropped

Symptom: trend_breaks shuffled 126 MB for 0.05 GB of input, most of it while dropping redelivered ledger lines.
Evidence: the exchange on entry_id carried dates, categories and amounts as raw text and made 97 of the 126 MB; cells were typed only after it.
Fix: clean_ledger types the cells first, so every job on the clean ledger moves dates and decimals; a test checks the types in the exchanges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1430 s, shuffle 1.43 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 88 -> 86 s, peak JVM execution memory of a task 436 -> 537 MB; at 6 GB of input CPU 7894 -> 6246 s, shuffle 15.90 -> 11.51 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 452 -> 368 s, peak JVM execution memory of a task 706 -> 740 MB; with hot keys, at 1 GB of input CPU 1390 -> 1339 s, shuffle 1.43 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 77 -> 79 s, peak JVM execution memory of a task 431 -> 537 MB.

@@ -13,7 +13,8 @@ Plan shape: the accepted-upload filter is a semi join against a projection of
 ``uploads`` (broadcast by the planner only while its estimated size is under
 the broadcast threshold, a shuffle join beyond it), then redelivered copies
 are removed by an aggregate on ``entry_id``: partially inside each task, then
-after one hash exchange on ``entry_id``.  Distinct ids spread evenly however
+after one hash exchange on ``entry_id``.  Cells are typed before all that, as
+dates and amounts take less room in an exchange than their texts.  Distinct ids spread evenly however
 skewed businesses are, and a hot group of copies is collapsed before the
 exchange.
 """
@@ -41,7 +42,7 @@ def clean_category(raw: Column) -> Column:
 
 
 def accepted_entries(uploads: DataFrame, entries: DataFrame, whole_lines: bool = False) -> DataFrame:
-    """Raw lines of accepted uploads, one per entry_id, with the earliest ``loaded_at`` of its copies.
+    """Lines of accepted uploads, raw or typed, one per entry_id, with the earliest ``loaded_at`` of its copies.
 
     Duplicate removal keeps its map-side partial step: a line redelivered
     many times (even a third of all rows) is collapsed inside every task
@@ -82,7 +83,7 @@ def clean_ledger(uploads: DataFrame, entries: DataFrame, extra: Sequence[str] =
     ``extra`` carries raw columns along (such as ``loaded_at``); ``whole_lines``
     suits jobs that use all columns (see ``accepted_entries``).
     """
-    return clean_lines(accepted_entries(uploads, entries, whole_lines), extra)
+    return accepted_entries(uploads, clean_lines(entries, extra), whole_lines)
 
 
 def normalize_category(uploads: DataFrame, entries: DataFrame) -> DataFrame:

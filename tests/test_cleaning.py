@@ -57,6 +57,20 @@ def test_whole_lines_give_the_same_ledger_with_one_value_per_copy(spark):
     assert whole.count() == entries.count()
 
 
+def test_copies_of_odd_lines_count_once(spark):
+    # Made-up lines: empty cells, a line without business, a file that was not accepted, every line sent twice.
+    uploads, entries = tables(spark, {1: [(None, None, None, None), ("2025-02-30", "\tRevenue", "1e2", "NA")], 2: [("4/9/2025", "Loan", "x", " ")]})
+    uploads = uploads.withColumn("header_line", F.when(F.col("business_id") == 1, F.col("header_line")))
+    lost = entries.withColumns({"entry_id": F.col("entry_id") + 10, "business_id": F.lit(None).cast("bigint")})
+    lines = entries.unionByName(lost)
+    got = cl.clean_ledger(uploads, lines.unionByName(lines))
+    empty, undated = ("nan", Decimal("0.00"), False, None), ("revenue", Decimal("100.00"), True, None)
+    assert rows(got, *cl.CLEAN_COLUMNS, order=("entry_id",)) == [
+        (1, 1001, 1, 2, None, *empty), (2, 1001, 1, 3, None, *undated),
+        (11, 1001, None, 2, None, *empty), (12, 1001, None, 3, None, *undated)]
+    assert cl.clean_ledger(uploads, lines.limit(0)).count() == 0
+
+
 def test_category_trims_unicode_space_and_lowercases(spark):
     raw = ["\tExpense", "revenue ", " Revenue ", "EXPENSE", "Expenses", "Revenue/Expense",
            "NA", "N/A", "null", "", None, " "]

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlens.plans import queries as q
 from ledgerlens.plans import reports as rp
+from ledgerlens.plans import reviews as rv
 
 ANALYTIC = ["ledger_totals", "monthly_summary", "category_trend", "expense_heads", "top_expense_heads",
             "forecast_next_months", "trend_fit", "industry_comparison", "industry_peer_percentiles",
@@ -25,6 +26,15 @@ def _main_plan(df) -> str:
     return text.split("===== Subqueries =====")[0]
 
 
+def _moved(node) -> list[list[str]]:
+    """The column types of every exchange in a physical plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.initialPlan()
+    types = [[node.output().apply(i).dataType().simpleString() for i in range(node.output().size())]]
+    below = [node.children().apply(i) for i in range(node.children().size())]
+    return (types if node.nodeName() == "Exchange" else []) + [t for child in below for t in _moved(child)]
+
+
 @pytest.mark.parametrize("name", ANALYTIC)
 def test_analytic_jobs_stay_in_the_jvm(spark, small_dir, name):
     df = getattr(q, name)(spark, small_dir)
@@ -43,6 +53,12 @@ def test_totals_scan_reads_only_needed_columns(spark, small_dir):
     assert scans and all("description" not in s and "date_text" not in s for s in scans)
 
 
+def test_ledger_lines_move_as_dates_and_amounts(spark, small_dir):
+    moved = _moved(rv.trend_breaks(spark, small_dir)._jdf.queryExecution().executedPlan())
+    assert any("date" in types and "decimal(18,2)" in types for types in moved)
+    assert all(types.count("string") <= 1 for types in moved), moved  # the category
+
+
 @pytest.mark.parametrize("job", [q.cost_suggestions, q.industry_peer_percentiles, q.forecast_backtest,
                                  q.category_trend_pivot, rp.business_health_summary, rp.report_text])
 def test_the_raw_ledger_is_scanned_at_most_once(spark, small_dir, job):
