resent_months: count the ledger once, order only shared lines

Symptom: resent_months shuffled 471 MB for 0.05 GB of input and scanned the ledger twice.
Evidence: the ledger was cleaned a second time to list the files of a month; then all counted lines moved to join that list (99 MB) and moved again, once per file and once for the next file (107 MB).
Fix: sizes of files and lines found in several files come from one count; only lines that several files share are put in the order of their files, and what was added or removed follows from the sizes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1171 -> 726 s, shuffle 5.95 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.36 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 640 -> 638 MB; at 6 GB of input CPU 6096 -> 3550 s, shuffle 48.67 -> 27.33 GB, spill 1.39 -> 0.00 GB, read 2.90 -> 2.15 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1346 -> 773 MB; with hot keys, at 1 GB of input CPU 1624 -> 753 s, shuffle 6.86 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.39 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 847 -> 604 MB.

@@ -12,26 +12,34 @@ from ledgerlens.functions import month_start
 def resent_months(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     """kept, added and removed lines of every file against the file before it that covers the same month.
 
-    Lines are compared as a multiset.  Equal lines are counted first, so no file's lines are
-    ever gathered; each count then goes to its own file and, reversed, to the next one.
+    Lines are compared as a multiset.  Equal lines of a file are counted first, so no file's lines
+    are ever gathered.  A file can only keep lines that another file has too, so only those learn
+    the order of their files; what was added or removed follows from the sizes of the files.
     """
-    month = ["business_id", "month"]
-    content = ["txn_date", "category", "amount", "description"]
-    counts = (ledger.filter("txn_date is not null")
-              .groupBy("business_id", "upload_id", month_start(F.col("txn_date")).alias("month"), *content)
-              .agg(F.count(F.lit(1)).alias("n")))
-    in_order = Window.partitionBy(*month).orderBy("uploaded_at", "upload_id")
-    files = (counts.select(*month, "upload_id").distinct()
-             .join(uploads.select("upload_id", "uploaded_at").dropDuplicates(["upload_id"]), "upload_id")
-             .withColumn("previous_upload_id", F.lag("upload_id").over(in_order))
-             .withColumn("next_upload_id", F.lead("upload_id").over(in_order)))
-    shown = F.array(F.struct(F.col("upload_id").alias("file"), F.col("n").alias("now"), F.lit(0).cast("bigint").alias("before")),
-                    F.struct(F.col("next_upload_id").alias("file"), F.lit(0).cast("bigint").alias("now"), F.col("n").alias("before")))
-    both = (counts.join(files.select(*month, "upload_id", "next_upload_id"), [*month, "upload_id"])
-            .select(*month, *content, F.explode(shown).alias("x")).select(*month, *content, "x.*").filter("file is not null")
-            .groupBy(*month, "file", *content).agg(F.sum("now").alias("now"), F.sum("before").alias("before")))
-    compared = both.groupBy(*month, F.col("file").alias("upload_id")).agg(
-        F.sum(F.least("now", "before")).alias("kept"), F.sum(F.greatest(F.col("now") - F.col("before"), F.lit(0))).alias("added"),
-        F.sum(F.greatest(F.col("before") - F.col("now"), F.lit(0))).alias("removed"))
-    return (compared.join(files.filter("previous_upload_id is not null"), [*month, "upload_id"])
-            .select("upload_id", "month", "business_id", "previous_upload_id", "kept", "added", "removed"))
+    file = ["business_id", "month", "upload_id"]
+    content = ["business_id", "txn_date", "category", "amount", "description"]
+    month = month_start(F.col("txn_date"))
+    # Both uses below need these three columns; filtered here, they share one count of the lines.
+    counts = (ledger.filter(month.isNotNull() & F.col("business_id").isNotNull() & F.col("upload_id").isNotNull())
+              .groupBy("upload_id", *content).agg(F.count(F.lit(1)).alias("n")))
+    uploaded = uploads.select("upload_id", "uploaded_at").dropDuplicates(["upload_id"])
+
+    in_month = Window.partitionBy("business_id", "month").orderBy("uploaded_at", "upload_id")
+    files = (counts.groupBy("business_id", month.alias("month"), "upload_id").agg(F.sum("n").alias("lines"))
+             .join(uploaded, "upload_id")
+             .select(*file, "lines", F.lag("upload_id").over(in_month).alias("previous_upload_id"),
+                     F.lag("lines").over(in_month).alias("previous_lines"))
+             .filter("previous_upload_id is not null"))
+
+    equal = Window.partitionBy(*content)
+    in_order = equal.orderBy("uploaded_at", "upload_id")
+    kept = (counts.withColumn("files", F.count(F.lit(1)).over(equal)).filter("files > 1")
+            .join(uploaded, "upload_id")
+            .select("business_id", month.alias("month"), "upload_id", "n", F.lag("n").over(in_order).alias("previous_n"),
+                    F.lag("upload_id").over(in_order).alias("previous_upload_id"))
+            .groupBy(*file, "previous_upload_id").agg(F.sum(F.least("n", "previous_n")).alias("kept")))
+
+    same = F.coalesce("kept", F.lit(0))
+    return (files.join(kept, [*file, "previous_upload_id"], "left")
+            .select("upload_id", "month", "business_id", "previous_upload_id", same.alias("kept"),
+                    (F.col("lines") - same).alias("added"), (F.col("previous_lines") - same).alias("removed")))

@@ -71,3 +71,10 @@ def test_top_heads_limit_runs_before_the_shuffle(spark, small_dir):
     df = q.top_expense_heads(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_files_are_compared_after_one_count_of_the_ledger(spark, small_dir):
+    df = rv.resent_months(spark, small_dir)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert sum("ledger_entries.parquet" in line for line in final.splitlines()) == 1

@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 import re
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.head_groups import merged_expense_heads
 from ledgerlens.operators.portfolio import head_sketches, period_head_counts
 from ledgerlens.operators.refunds import refund_matches, settle
+from ledgerlens.operators.resends import resent_months
 from ledgerlens.operators.trend_breaks import best_cuts, trend_breaks
 from ledgerlens.sources.pdf_text import pdf_statement_lines
 from ledgers import UPLOADS, rows
@@ -119,6 +121,28 @@ def test_refunds_choose_one_after_the_other(spark):
     assert {e: (o, d) for e, o, d in got} == expected and len(got) == len(expected)
 
 
+def test_each_file_is_compared_with_the_one_before_it(spark):
+    # Made-up lines with equal ones within and across files; some have no business, date, category or text.
+    rng, files = random.Random(4), defaultdict(Counter)
+    sent = {upload: rng.choice([None, dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 2)]) for upload in range(1, 9)}
+    lines = [(rng.randint(1, 8), rng.choice([1, 1, 2, None]), rng.choice([None, DAY, DAY, dt.date(2025, 1, 9), dt.date(2025, 2, 1)]),
+              rng.choice(["expense", None]), Decimal(rng.randint(1, 2)), rng.choice(["a", "a ", None])) for _ in range(500)]
+    for upload, business, day, *cells in lines:
+        if business and day:
+            files[business, day.replace(day=1), upload][day, *cells] += 1
+    expected = []
+    for (business, month), group in itertools.groupby(
+            sorted(files, key=lambda f: (*f[:2], sent[f[2]] or dt.datetime.min, f[2])), key=lambda f: f[:2]):
+        for (*_, old), (*_, new) in itertools.pairwise(group):
+            a, b = files[business, month, old], files[business, month, new]
+            expected.append((new, month, business, old, (a & b).total(), (b - a).total(), (a - b).total()))
+    ledger = spark.createDataFrame(lines, "upload_id bigint, business_id bigint, txn_date date, category string, amount decimal(18,2), description string")
+    uploads = spark.createDataFrame([*sent.items()] * 2, "upload_id bigint, uploaded_at timestamp")
+    got = resent_months(ledger, uploads)
+    assert sorted(map(tuple, got.collect())) == sorted(expected) and any(r[4] for r in expected)
+    assert resent_months(ledger.limit(0), uploads).count() == 0
+
+
 def test_spans_are_answered_from_monthly_sketches(spark):
     rng = random.Random(1)
     used = [(b, f"head {rng.randint(0, 40_000 if b == 1 else 25)}", dt.date(2025, m, 1)) for b in (1, 2, 3) for m in (1, 2, 5)
