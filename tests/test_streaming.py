@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 import frames
+from ledgerlens.operators.cleaning import CLEAN_COLUMNS, clean_ledger
 from ledgerlens.plans import ingest
 from ledgerlens.plans.reference_sql import reference_sql
 from ledgerlens.sinks.tables import TableStore
@@ -55,6 +56,21 @@ def test_streams_update_with_late_lines_and_ignore_copies(spark, tmp_path):
         (1, Decimal("1100.00")), (2, Decimal("17.00"))]
 
 
+def test_streamed_lines_are_typed_before_copies_are_dropped(spark, tmp_path):
+    # Made-up lines with empty and odd cells and without a business, every line sent twice.
+    uploads, entries = tables(spark, {1: [(None, None, None, None), ("2025-02-30", "\tRevenue", "1e2", "NA")]})
+    lines = entries.unionByName(entries.withColumns({"entry_id": F.lit(9).cast("bigint"), "business_id": F.lit(None).cast("bigint")}).limit(1))
+    path = str(tmp_path / "entries")
+    lines.unionByName(lines).write.parquet(path)
+    node = st.clean_line_stream(spark, path, uploads)._jdf.queryExecution().analyzed()
+    while node.nodeName() != "Deduplicate":
+        node = node.children().apply(0)
+    moved = {node.output().apply(i).name() for i in range(node.output().size())}
+    assert moved == {*CLEAN_COLUMNS, "loaded_at"}
+    got = st.clean_ledger_stream(spark, path, uploads, str(tmp_path / "ledger"))
+    assert rows(got, *CLEAN_COLUMNS, order=("entry_id",)) == rows(clean_ledger(uploads, lines), *CLEAN_COLUMNS, order=("entry_id",))
+
+
 def test_incremental_runs_equal_one_full_ingest(spark, odd_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     cutoffs = ["2024-01-01 00:00:00", "2025-06-01 00:00:00", "2025-06-01 00:00:00", None]
